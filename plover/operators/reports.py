@@ -95,30 +95,31 @@ def analysis_metrics(analytics: DataFrame) -> DataFrame:
 
 
 # --- micro-batch reports ---------------------------------------------------------------
-# The same aggregates applied to the rows one micro-batch newly stored.
+# The same aggregates applied to the rows one micro-batch newly stored. ``by`` adds leading
+# grouping columns, such as the batch a row belongs to.
 
 
-def batch_user_counts(processed: DataFrame) -> DataFrame:
-    return processed.groupBy("user").agg(F.count("*").alias("tweet_count"))
+def batch_user_counts(processed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return processed.groupBy(*by, "user").agg(F.count("*").alias("tweet_count"))
 
 
-def batch_avg_metrics(processed: DataFrame) -> DataFrame:
-    return processed.agg(F.avg("retweets").alias("avg_retweets"), F.avg("likes").alias("avg_likes"))
+def batch_avg_metrics(processed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return processed.groupBy(*by).agg(F.avg("retweets").alias("avg_retweets"), F.avg("likes").alias("avg_likes"))
 
 
-def batch_hashtag_counts(processed: DataFrame) -> DataFrame:
-    return processed.groupBy("hashtags").agg(F.count("*").alias("count"))
+def batch_hashtag_counts(processed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return processed.groupBy(*by, "hashtags").agg(F.count("*").alias("count"))
 
 
-def batch_language_engagement(analytics: DataFrame) -> DataFrame:
-    return analytics.groupBy("language").agg(
+def batch_language_engagement(analytics: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return analytics.groupBy(*by, "language").agg(
         F.avg("engagement").alias("avg_engagement"), _sum64("engagement").alias("total_engagement")
     )
 
 
-def batch_top_locations(analytics: DataFrame) -> DataFrame:
-    return analytics.groupBy("location").agg(_sum64("followers").alias("total_followers"))
+def batch_top_locations(analytics: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return analytics.groupBy(*by, "location").agg(_sum64("followers").alias("total_followers"))
 
 
-def batch_top_users(analytics: DataFrame) -> DataFrame:
-    return analytics.groupBy("username").agg(_sum64("engagement").alias("total_engagement"))
+def batch_top_users(analytics: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return analytics.groupBy(*by, "username").agg(_sum64("engagement").alias("total_engagement"))

@@ -103,11 +103,14 @@ class BatchIngest:
     shape: Shape
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS
     report_store: TableStore | None = None
-    reports: dict = field(default_factory=dict)
+    reports: dict | None = None
+    table: str | None = None  # table the accepted rows go to; the shape's own by default
 
     def __post_init__(self):
-        if not self.reports:
+        if self.reports is None:
             self.reports = BATCH_REPORTS[self.shape.name]
+        if self.table is None:
+            self.table = self.shape.table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         shape, store = self.shape, self.store
@@ -117,11 +120,11 @@ class BatchIngest:
             winners = accepted(decoded, shape).persist()
             try:
                 n_keys = winners.count()
-                stored = store.read_before(shape.table, batch_id)
+                stored = store.read_before(self.table, batch_id)
                 fresh = new_rows(winners, stored, shape, n_keys if n_keys <= self.broadcast_keys else None).persist()
                 rows = self._table_rows(fresh, batch_id).persist()
                 try:
-                    store.append(rows, shape.table, batch_id)
+                    store.append(rows, self.table, batch_id)
                     self._write_reports(rows, batch_id)
                 finally:
                     rows.unpersist()
@@ -135,13 +138,13 @@ class BatchIngest:
         shape = self.shape
         if shape is not ANALYTICS:
             return fresh.select(*shape.names)
-        top = self.store.max_id(shape.table, exclude_batch=batch_id)
+        top = self.store.max_id(self.table, exclude_batch=batch_id)
         with_ids = assign_ids(fresh, (top or 0) + 1)
         return with_ids.select("id", "source_key", *shape.names)
 
     def _write_rejects(self, decoded: DataFrame, batch_id: int) -> None:
         bad = dec.rejects(decoded).select("topic", "partition", "offset", "arrived_at", "key", "reason")
-        path = f"{self.store.rejects_location(self.shape.table)}/batch_id={batch_id}"
+        path = f"{self.store.rejects_location(self.table)}/batch_id={batch_id}"
         bad.write.mode("overwrite").parquet(path)
 
     def _write_reports(self, fresh: DataFrame, batch_id: int) -> None:
@@ -161,10 +164,11 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the append-only ingest of one topic; its checkpoint is kept with the table."""
     handler = handler or BatchIngest(store, shape)
+    store.create_if_absent(handler.table, shape.table_schema)
     writer = (
         transport.read_stream(spark, shape.topic)
-        .writeStream.queryName(f"ingest_{shape.table}")
-        .option("checkpointLocation", store.checkpoint_location(shape.table, "ingest"))
+        .writeStream.queryName(f"ingest_{handler.table}")
+        .option("checkpointLocation", store.checkpoint_location(handler.table, "ingest"))
         .foreachBatch(handler)
     )
     if available_now:
