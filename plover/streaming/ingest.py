@@ -178,15 +178,18 @@ def start_ingest(
     return writer.start()
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait for every query to end; if any fails, stop the others and raise its error."""
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: int = 1) -> None:
+    """Wait for every query to end; if any fails, stop the others and raise its error.
+
+    Each query is waited on by itself, so a failure of an unrelated query in the same
+    session is neither raised here nor hidden.
+    """
     try:
-        while any(q.isActive for q in queries):
-            for q in queries:
-                if not q.isActive and q.exception() is not None:
-                    raise q.exception()
-            spark.streams.awaitAnyTermination(timeout=1)
-            spark.streams.resetTerminated()
+        pending = list(queries)
+        while pending:
+            for q in list(pending):
+                if q.awaitTermination(poll_seconds):
+                    pending.remove(q)
         for q in queries:
             if q.exception() is not None:
                 raise q.exception()
@@ -201,10 +204,14 @@ def run_ingest(
 ) -> DataFrame:
     """Run the three topic ingests together and report, per table, what was stored and rejected.
 
+    Missing tables are created first, as the stream job always did on start.
+
     ``table_name, rows_before, rows_accepted, rows_rejected, rows_after``. Rows before are
     counted before the queries start; rejected messages are those the run's batches set
     aside, each batch counted once however often it was replayed.
     """
+    for s in SHAPES:
+        store.create_if_absent(s.table, s.table_schema)
     before = {s.table: store.read(s.table).count() for s in SHAPES}
     rejected_before = {s.table: _count_rejects(spark, store, s) for s in SHAPES}
     queries = [start_ingest(spark, transport, store, s, available_now=available_now) for s in SHAPES]
