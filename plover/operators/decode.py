@@ -41,22 +41,27 @@ def decode_messages(messages: DataFrame, shape: Shape) -> DataFrame:
     text that is not one JSON object leaves every field null and is corrupt; a null or
     empty value is not corrupt but is rejected as empty.
     """
-    text = utf8_text("value")
-    trimmed = F.trim(text)
     empty = F.col("value").isNull() | (F.length("value") == 0)
-    parsed = F.from_json(
-        text, _decode_schema(shape), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    )
-    decoded = messages.where(F.col("topic") == shape.topic).select(
+    # The repaired text is computed once, in its own projection, and reused three times.
+    base = messages.where(F.col("topic") == shape.topic).select(
         F.col("topic"),
         utf8_text("key").alias("key"),
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias(ARRIVED_AT),
         empty.alias("_empty"),
-        trimmed.startswith("{").alias("_opens"),
-        trimmed.endswith("}").alias("_closes"),
-        parsed.alias("_d"),
+        utf8_text("value").alias("_text"),
+    )
+    text = F.col("_text")
+    parsed = F.from_json(
+        text, _decode_schema(shape), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+    )
+    # Values normally start and end with their braces; only the rest pay for a trim.
+    opens = F.when(text.startswith("{"), F.lit(True)).otherwise(F.ltrim(text).startswith("{"))
+    closes = F.when(text.endswith("}"), F.lit(True)).otherwise(F.rtrim(text).endswith("}"))
+    decoded = base.select(
+        "topic", "key", "partition", "offset", ARRIVED_AT, "_empty",
+        opens.alias("_opens"), closes.alias("_closes"), parsed.alias("_d"),
     )
     not_object = ~F.col("_opens") | ~F.col("_closes") | F.col("_d").isNull()
     corrupt = ~F.col("_empty") & (not_object | F.col("_d").getField(CORRUPT_FIELD).isNotNull())

@@ -114,6 +114,12 @@ class ParquetStore:
         df = df.where(F.col(BATCH_COLUMN).isNull() | (F.col(BATCH_COLUMN) != F.lit(batch_id)))
         return df.drop(BATCH_COLUMN)
 
+    def read_batch(self, name: str, batch_id: int) -> DataFrame:
+        """Only the rows written as batch ``batch_id``."""
+        schema = self.schemas.get(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.location(name)}/{BATCH_COLUMN}={batch_id}")
+
     def batch_folders(self, name: str) -> list[tuple[str, int]]:
         """``(path, modification time)`` of the table's batch folders, newest first."""
         fs, p = _hadoop_fs(self.spark, self.location(name))

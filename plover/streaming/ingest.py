@@ -28,7 +28,7 @@ from plover.operators import reports as rep
 from plover.operators.dedup import first_per_key, not_stored
 from plover.schemas import ANALYTICS, PROCESSED, RAW, SHAPES, Shape
 from plover.sources.messages import Transport
-from plover.sources.store import TableStore
+from plover.sources.store import ParquetStore, TableStore
 
 # Per-batch reports of each shape, by the table they are stored in.
 BATCH_REPORTS = {
@@ -116,21 +116,26 @@ class BatchIngest:
         shape, store = self.shape, self.store
         decoded = dec.decode_messages(batch, shape).persist()
         try:
+            # The batch's message count bounds its key count, so it decides the broadcast.
+            n_messages = decoded.count()
             self._write_rejects(decoded, batch_id)
-            winners = accepted(decoded, shape).persist()
+            winners = accepted(decoded, shape)
+            stored = store.read_before(self.table, batch_id)
+            bounded = n_messages <= self.broadcast_keys
+            fresh = new_rows(winners, stored, shape, n_messages if bounded else None)
+            numbered = shape is ANALYTICS  # ids are numbered in two passes over the same partitions
+            if numbered:
+                fresh = fresh.persist()
+            rows = self._table_rows(fresh, batch_id)
             try:
-                n_keys = winners.count()
-                stored = store.read_before(self.table, batch_id)
-                fresh = new_rows(winners, stored, shape, n_keys if n_keys <= self.broadcast_keys else None).persist()
-                rows = self._table_rows(fresh, batch_id).persist()
-                try:
-                    store.append(rows, self.table, batch_id)
-                    self._write_reports(rows, batch_id)
-                finally:
-                    rows.unpersist()
-                    fresh.unpersist()
+                store.append(rows, self.table, batch_id)
+                if self.reports:
+                    # Report on exactly the rows this batch stored.
+                    written = store.read_batch(self.table, batch_id) if isinstance(store, ParquetStore) else rows
+                    self._write_reports(written, batch_id)
             finally:
-                winners.unpersist()
+                if numbered:
+                    fresh.unpersist()
         finally:
             decoded.unpersist()
 
