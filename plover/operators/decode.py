@@ -60,13 +60,13 @@ def decode_messages(messages: DataFrame, shape: Shape) -> DataFrame:
     opens = F.when(text.startswith("{"), F.lit(True)).otherwise(F.ltrim(text).startswith("{"))
     closes = F.when(text.endswith("}"), F.lit(True)).otherwise(F.rtrim(text).endswith("}"))
     decoded = base.select(
-        "topic", "key", "partition", "offset", ARRIVED_AT, "_empty",
+        "topic", "key", "partition", "offset", ARRIVED_AT, "_empty", "_text",
         opens.alias("_opens"), closes.alias("_closes"), parsed.alias("_d"),
     )
     not_object = ~F.col("_opens") | ~F.col("_closes") | F.col("_d").isNull()
     corrupt = ~F.col("_empty") & (not_object | F.col("_d").getField(CORRUPT_FIELD).isNotNull())
     fields = [
-        F.when(~not_object, F.col("_d").getField(c.name)).cast(shape.value_schema[c.name].dataType).alias(c.name)
+        F.when(~not_object, _field_value(F.col("_d").getField(c.name), c)).cast(shape.value_schema[c.name].dataType).alias(c.name)
         for c in shape.columns
     ]
     out = decoded.select(
@@ -76,6 +76,27 @@ def decode_messages(messages: DataFrame, shape: Shape) -> DataFrame:
     return out.withColumn("reason", reject_reason(shape, F.col("_empty"), F.col("corrupt"))).drop("_empty")
 
 
+# A flat JSON array or object: brackets with strings (which may contain anything escaped)
+# or other characters between them, but no nested brackets.
+_FLAT_ARRAY = r"\[(?:[^\[\]\"]|\"(?:[^\"\\]|\\.)*\")*\]"
+_FLAT_OBJECT = r"\{(?:[^{}\"]|\"(?:[^\"\\]|\\.)*\")*\}"
+
+
+def _field_value(parsed: Column, column) -> Column:
+    """A string field's value; an array or object there is kept as its JSON text in the message.
+
+    Spark's parser re-serialises such a value compactly; the text as the message wrote it
+    (spacing and escapes included) is taken from the message instead. Only values that
+    start with a bracket are looked up, so ordinary strings cost nothing extra.
+    """
+    if column.type != "string":
+        return parsed
+    pattern = rf'"{column.name}"\s*:\s*({_FLAT_ARRAY}|{_FLAT_OBJECT})'
+    verbatim = F.regexp_extract(F.col("_text"), pattern, 1)
+    nested = parsed.startswith("[") | parsed.startswith("{")
+    return F.when(nested & (verbatim != F.lit("")), verbatim).otherwise(parsed)
+
+
 def _too_long(shape: Shape) -> Column:
     checks = [F.coalesce(F.length(c) > w, F.lit(False)) for c, w in shape.widths.items()]
     return reduce(lambda a, b: a | b, checks)

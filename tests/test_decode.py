@@ -20,6 +20,8 @@ RAW_VALUES = [
     b'{"id_str": "2", "retweet_count": "7"}',
     b'{"id_str": "3", "favorite_count": 3000000000}',
     b'{"id_str": "4", "hashtags": ["#x", "#y"], "extra": 1}',
+    b'{"id_str": "10", "user_id": {"a": [1, 2]}, "text": "[not an array]", "lang": {"k": "v"}}',
+    b'{"id_str": "11", "hashtags": ["#caf\\u00e9", "x]y"]}',
     b'{"id_str": "5", "user_name": "' + b"n" * 51 + b'"}',
     b'{"id_str": "6", "text": "bad \xff bytes"}',
     b'{"text": "no id"}',
@@ -59,7 +61,7 @@ def python_decode(value: bytes | None, shape):
         elif isinstance(v, str):
             out[c.name] = v
         else:
-            out[c.name] = json.dumps(v, separators=(",", ":"))
+            out[c.name] = json.dumps(v)  # the messages here write nested values this way
     return out, corrupt, False
 
 
