@@ -59,21 +59,31 @@ def decode_messages(messages: DataFrame, shape: Shape) -> DataFrame:
     # Values normally start and end with their braces; only the rest pay for a trim.
     opens = F.when(text.startswith("{"), F.lit(True)).otherwise(F.ltrim(text).startswith("{"))
     closes = F.when(text.endswith("}"), F.lit(True)).otherwise(F.rtrim(text).endswith("}"))
+    # Each stage's columns come out of a generator (inline of a one-row array). Filters on
+    # them, such as valid() or a key check, then stay above it instead of being rewritten
+    # into copies of the parse, so every message is parsed once.
     decoded = base.select(
         "topic", "key", "partition", "offset", ARRIVED_AT, "_empty", "_text",
-        opens.alias("_opens"), closes.alias("_closes"), parsed.alias("_d"),
+        _once(opens.alias("_opens"), closes.alias("_closes"), parsed.alias("_d")),
     )
     not_object = ~F.col("_opens") | ~F.col("_closes") | F.col("_d").isNull()
-    corrupt = ~F.col("_empty") & (not_object | F.col("_d").getField(CORRUPT_FIELD).isNotNull())
+    corrupt = F.coalesce(~F.col("_empty") & (not_object | F.col("_d").getField(CORRUPT_FIELD).isNotNull()), F.lit(False))
     fields = [
         F.when(~not_object, _field_value(F.col("_d").getField(c.name), c)).cast(shape.value_schema[c.name].dataType).alias(c.name)
         for c in shape.columns
     ]
-    out = decoded.select(
-        "topic", "key", "partition", "offset", ARRIVED_AT, *fields, F.coalesce(corrupt, F.lit(False)).alias("corrupt"),
-        F.col("_empty"),
+    typed = decoded.select(
+        "topic", "key", "partition", "offset", ARRIVED_AT, _once(*fields, corrupt.alias("corrupt"), F.col("_empty"))
     )
-    return out.withColumn("reason", reject_reason(shape, F.col("_empty"), F.col("corrupt"))).drop("_empty")
+    return typed.select(
+        *[c for c in typed.columns if c != "_empty"],
+        reject_reason(shape, F.col("_empty"), F.col("corrupt")).alias("reason"),
+    )
+
+
+def _once(*cols: Column) -> Column:
+    """Columns produced by a generator, which the optimizer does not inline into filters."""
+    return F.inline(F.array(F.struct(*cols)))
 
 
 # A flat JSON array or object: brackets with strings (which may contain anything escaped)
