@@ -221,6 +221,10 @@ class JdbcStore:
     schemas: dict[str, T.StructType] = field(default_factory=dict)
     partitioning: dict[str, dict[str, str]] = field(default_factory=dict)
     column_types: dict[str, str] = field(default_factory=dict)  # table -> createTableColumnTypes
+    # A catalog query giving ``table_name, size_bytes`` for the tables named in ``{tables}``,
+    # for example MySQL's: SELECT table_name, data_length + index_length AS size_bytes
+    # FROM information_schema.tables WHERE table_schema = DATABASE() AND table_name IN ({tables})
+    size_query: str | None = None
 
     def checkpoint_location(self, name: str, query: str) -> str:
         base = self.options.get("checkpointRoot")
@@ -301,15 +305,25 @@ class JdbcStore:
                 df.unpersist()
 
     def storage(self, names: list[str]) -> DataFrame:
-        """Rows per table; bytes come from ``size_query`` when the database has a catalog for it."""
+        """Exact rows per table; bytes from ``size_query`` when the database has a catalog for
+        them (null otherwise). Catalog sizes are the database's own figures, indexes included."""
         parts = []
         for name in names:
             rows = self.read(name).agg(F.count("*").cast("bigint").alias("table_rows"))
-            parts.append(rows.select(F.lit(name).alias("table_name"), "table_rows", F.lit(None).cast("bigint").alias("size_bytes")))
+            parts.append(rows.select(F.lit(name).alias("table_name"), "table_rows"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        if not self.size_query:
+            return out.withColumn("size_bytes", F.lit(None).cast("bigint"))
+        listed = ", ".join("'" + n.replace("'", "''") + "'" for n in names)
+        sizes = self.spark.read.format("jdbc").options(**self._conn()).option(
+            "query", self.size_query.format(tables=listed)
+        ).load()
+        sizes = sizes.toDF(*[c.lower() for c in sizes.columns]).select(
+            F.col("table_name").cast("string").alias("table_name"), F.col("size_bytes").cast("bigint").alias("size_bytes")
+        )
+        return out.join(sizes, "table_name", "left").select("table_name", "table_rows", "size_bytes")
 
 
 TableStore = ParquetStore | JdbcStore

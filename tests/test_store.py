@@ -79,3 +79,15 @@ def test_history_summaries_over_jdbc(spark, scratch):
     assert store.read(USER_SUMMARY).count() == 1
     assert store.read(HASHTAG_SUMMARY).count() == 1
     assert store.read(LANGUAGE_SUMMARY).count() == 1
+
+
+def test_jdbc_storage_with_a_catalog_query(spark, scratch):
+    url = f"jdbc:derby:{scratch}/db2;create=true"
+    # Derby's catalog has no sizes; a constant query stands in for one here.
+    size_query = "SELECT 'RAW_TWEETS' AS table_name, 4096 AS size_bytes FROM SYSIBM.SYSDUMMY1 WHERE 'raw_tweets' IN ({tables})"
+    options = {"url": url, "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    store = JdbcStore(spark, options, dict(TABLE_SCHEMAS), size_query=size_query.replace("'RAW_TWEETS'", "'raw_tweets'"))
+    store.create_if_absent(RAW.table, RAW.table_schema)
+    store.append(_raw(spark, ["1"]), RAW.table)
+    row = store.storage([RAW.table]).collect()[0]
+    assert (row.table_name, row.table_rows, row.size_bytes) == ("raw_tweets", 1, 4096)
