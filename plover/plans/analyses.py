@@ -191,3 +191,24 @@ def top_tweets_by_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def top_users_per_language(spark: SparkSession, root: str) -> DataFrame:
     return profiles.top_users_per_language(_analytics(spark, root))
+
+
+# --- trends and rates -------------------------------------------------------------------
+
+
+def hashtag_hourly_growth(spark: SparkSession, root: str) -> DataFrame:
+    from plover.operators import trends
+
+    return trends.hashtag_hourly_growth(_table(spark, root, PROCESSED.table))
+
+
+def engagement_rate_by_user(spark: SparkSession, root: str) -> DataFrame:
+    from plover.operators import trends
+
+    return trends.engagement_rate_by_user(_analytics(spark, root))
+
+
+def shared_texts(spark: SparkSession, root: str) -> DataFrame:
+    from plover.operators import trends
+
+    return trends.shared_texts(_raw(spark, root))
