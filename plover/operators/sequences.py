@@ -70,3 +70,43 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys]
     return left.join(renamed, on=cond, how=how).drop(*[f"_r_{c}" for c in keys])
+
+
+def previous_values(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    values: dict[str, str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add, for each row, ``values`` (name → column) taken from the previous row of its group.
+
+    The first row of a group gets nulls. As in :func:`prefix_sums`, rows are range-partitioned
+    so one huge group spans many slices; the first row of a slice takes the value carried
+    from the last row of the same group in the nearest earlier slice (one small row per
+    slice and group). ``order`` must order a group's rows totally.
+    """
+    group, order = list(group), list(order)
+    sliced = df.repartitionByRange(_partitions(df, partitions), *[F.col(c).asc_nulls_last() for c in group + order])
+    sliced = sliced.withColumn(_PID, F.spark_partition_id())
+    in_slice = Window.partitionBy(_PID, *group).orderBy(*order)
+    local = sliced.select(
+        "*",
+        F.row_number().over(in_slice).alias("_pos"),
+        *[F.lag(c).over(in_slice).alias(f"_p_{n}") for n, c in values.items()],
+    )
+    last = sliced.groupBy(_PID, *group).agg(
+        *[F.max_by(c, F.struct(*order)).alias(f"_z_{n}") for n, c in values.items()]
+    )
+    earlier = Window.partitionBy(*group).orderBy(_PID)
+    carry = last.select(
+        F.col(_PID).alias("_k_pid"),
+        *[F.col(c).alias(f"_k_{c}") for c in group],
+        *[F.lag(f"_z_{n}").over(earlier).alias(f"_c_{n}") for n in values],
+    )
+    cond = [F.col(_PID) == F.col("_k_pid")] + [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in group]
+    joined = local.join(carry, on=cond, how="left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(F.col("_pos") == 1, F.col(f"_c_{n}")).otherwise(F.col(f"_p_{n}")).alias(n) for n in values],
+    )

@@ -71,3 +71,32 @@ def shared_texts(raw: DataFrame) -> DataFrame:
         F.max("_t").alias("last_time"),
     )
     return per.where(F.col("accounts") >= 2)
+
+
+def follower_count_changes(analytics: DataFrame) -> DataFrame:
+    """Accounts whose follower count moves between consecutive timed posts.
+
+    Per account id, over rows with known followers and a valid post time, ordered by post
+    time then id: ``posts``, ``changes`` (consecutive pairs whose counts differ),
+    ``max_jump`` (largest absolute difference), and the first and last follower counts. The
+    previous row is found with :func:`plover.operators.sequences.previous_values`, so a very
+    active account is spread over many tasks.
+    """
+    from plover.operators.sequences import previous_values
+
+    rows = (
+        analytics.withColumn("_t", event_time("timestamp"))
+        .where(F.col("user_id").isNotNull() & F.col("followers").isNotNull() & F.col("_t").isNotNull())
+        .select("id", "user_id", "_t", "followers")
+    )
+    paired = previous_values(rows, ["user_id"], ["_t", "id"], {"_prev": "followers"})
+    diff = (F.col("followers").cast("bigint") - F.col("_prev").cast("bigint"))
+    order = F.struct("_t", "id")
+    per = paired.groupBy("user_id").agg(
+        F.count("*").alias("posts"),
+        F.count_if(F.col("_prev").isNotNull() & (diff != 0)).alias("changes"),
+        F.max(F.abs(diff)).alias("max_jump"),
+        F.min_by("followers", order).alias("first_followers"),
+        F.max_by("followers", order).alias("last_followers"),
+    )
+    return per.where(F.col("changes") > 0)

@@ -212,3 +212,9 @@ def shared_texts(spark: SparkSession, root: str) -> DataFrame:
     from plover.operators import trends
 
     return trends.shared_texts(_raw(spark, root))
+
+
+def follower_count_changes(spark: SparkSession, root: str) -> DataFrame:
+    from plover.operators import trends
+
+    return trends.follower_count_changes(_analytics(spark, root))

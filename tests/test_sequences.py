@@ -47,3 +47,13 @@ def test_nearest_rank_percentiles(spark, skewed):
             return vals[math.ceil(p * n) - 1]
 
         assert got[g] == (n, pick(0.5), pick(0.9), pick(0.99))
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_previous_values_match_lag(spark, skewed, partitions):
+    from plover.operators.sequences import previous_values
+
+    got = previous_values(skewed, ["g"], ["t", "id"], {"prev_v": "v", "prev_id": "id"}, partitions)
+    w = Window.partitionBy("g").orderBy("t", "id")
+    want = skewed.select("*", F.lag("v").over(w).alias("prev_v"), F.lag("id").over(w).alias("prev_id"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
