@@ -35,6 +35,11 @@ def totals(tables: dict[str, DataFrame]) -> DataFrame:
     return combine_one_row(rep.tweet_total(tables[RAW.table]), rep.dimension_totals(tables[ANALYTICS.table]))
 
 
+def write_summaries(reports: dict[str, DataFrame], store: TableStore) -> None:
+    """Replace the summary tables with the full, unsorted reports, all or none."""
+    store.replace(reports)
+
+
 def history_summaries(spark: SparkSession, source: TableStore, target: TableStore) -> DataFrame:
     """Read the stored tables, replace the three summaries in ``target``, return the totals.
 
@@ -42,5 +47,5 @@ def history_summaries(spark: SparkSession, source: TableStore, target: TableStor
     visible, so an error leaves the previous summaries in place.
     """
     tables = read_base_tables(source)
-    target.replace(summaries(tables))
+    write_summaries(summaries(tables), target)
     return totals(tables)

@@ -166,3 +166,18 @@ def combine_one_row(*rows: DataFrame) -> DataFrame:
         union = union.unionByName(p, allowMissingColumns=True)
     dtypes = {c: t for r in rows for c, t in r.dtypes}
     return union.agg(*[F.max(c).cast(dtypes[c]).alias(c) for c in names])
+
+
+def tweet_total(spark: SparkSession, root: str) -> DataFrame:
+    """Stored raw posts: ``total_tweets``."""
+    return rep.tweet_total(_raw(spark, root))
+
+
+def dimension_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct usernames, languages and locations over stored analytics, null counted."""
+    return rep.dimension_totals(_analytics(spark, root))
+
+
+def mode_extents(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Post counts and event-time extents for all history (``batch``) and the last hour (``streaming``)."""
+    return met.mode_extents(_analytics(spark, root), as_of)

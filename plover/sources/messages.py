@@ -113,3 +113,13 @@ class FileTransport:
 
 
 Transport = KafkaTransport | FileTransport
+
+
+def read_topic(spark: SparkSession, transport: Transport, topic: str, stream: bool = True) -> DataFrame:
+    """One topic from its earliest message: as a stream, or as a bounded batch."""
+    return transport.read_stream(spark, topic) if stream else transport.read(spark, topic)
+
+
+def publish_messages(messages: DataFrame, transport: Transport) -> None:
+    """Send ``topic, key, value`` rows, each to its own topic."""
+    transport.publish(messages)

@@ -327,3 +327,15 @@ class JdbcStore:
 
 
 TableStore = ParquetStore | JdbcStore
+
+
+def read_table(store: TableStore, name: str) -> DataFrame:
+    """A whole stored table; raises if it cannot be read."""
+    df = store.read(name)
+    df.schema  # resolve now, so a missing table fails here
+    return df
+
+
+def append_table(df: DataFrame, store: TableStore, name: str, batch_id: int | None = None) -> None:
+    """Append ``df`` to a stored table as one batch (replacing an earlier attempt of that batch)."""
+    store.append(df, name, batch_id)

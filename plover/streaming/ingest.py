@@ -17,7 +17,7 @@ instead of being lost.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +74,16 @@ def new_rows(winners: DataFrame, stored: DataFrame, shape: Shape, broadcast_keys
     return not_stored(winners, stored, key)
 
 
+def append_unique(decoded: DataFrame, store: TableStore, shape: Shape, batch_id: int, table: str | None = None) -> None:
+    """Append one micro-batch of decoded messages to its table, keeping keys unique.
+
+    The first valid message per key wins and keys already stored (in any other batch) are
+    skipped; writing the same batch again replaces it. This is the storing step of
+    :class:`BatchIngest` without its rejects and reports.
+    """
+    BatchIngest(store, shape, reports={}, table=table)._store(decoded, batch_id)
+
+
 def assign_ids(rows: DataFrame, first_id: int) -> DataFrame:
     """Give rows dense ids ``first_id, first_id + 1, ...`` without moving them to one task.
 
@@ -116,29 +126,35 @@ class BatchIngest:
         shape, store = self.shape, self.store
         decoded = dec.decode_messages(batch, shape).persist()
         try:
-            # The batch's message count bounds its key count, so it decides the broadcast.
-            n_messages = decoded.count()
             self._write_rejects(decoded, batch_id)
-            winners = accepted(decoded, shape)
-            stored = store.read_before(self.table, batch_id)
-            bounded = n_messages <= self.broadcast_keys
-            fresh = new_rows(winners, stored, shape, n_messages if bounded else None)
-            numbered = shape is ANALYTICS  # ids are numbered in two passes over the same partitions
-            if numbered:
-                fresh = fresh.persist()
-            rows = self._table_rows(fresh, batch_id)
-            try:
-                store.append(rows, self.table, batch_id)
-                if self.reports:
-                    # Report on exactly the rows this batch stored.
-                    written = store.read_batch(self.table, batch_id) if isinstance(store, ParquetStore) else rows
-                    self._write_reports(written, batch_id)
-            finally:
-                if numbered:
-                    fresh.unpersist()
+            rows = self._store(decoded, batch_id)
+            if self.reports:
+                # Report on exactly the rows this batch stored.
+                written = store.read_batch(self.table, batch_id) if isinstance(store, ParquetStore) else rows
+                self._write_reports(written, batch_id)
         finally:
             decoded.unpersist()
 
+    def _store(self, decoded: DataFrame, batch_id: int) -> DataFrame:
+        """Append the batch's new rows; returns them (recomputable) for the reports."""
+        shape, store = self.shape, self.store
+        # The batch's message count bounds its key count, so it decides the broadcast.
+        n_messages = decoded.count()
+        winners = accepted(decoded, shape)
+        stored = store.read_before(self.table, batch_id)
+        bounded = n_messages <= self.broadcast_keys
+        fresh = new_rows(winners, stored, shape, n_messages if bounded else None)
+        numbered = shape is ANALYTICS  # ids are numbered in two passes over the same partitions
+        if numbered:
+            fresh = fresh.persist()
+        try:
+            rows = self._table_rows(fresh, batch_id)
+            store.append(rows, self.table, batch_id)
+        finally:
+            if numbered:
+                fresh.unpersist()
+        return rows
+
     def _table_rows(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         shape = self.shape
         if shape is not ANALYTICS:

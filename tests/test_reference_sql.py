@@ -26,7 +26,7 @@ def _writable_copy(spark, root, scratch, tables):
 
 def run_job(name, spark, root, scratch):
     """The job behind each reference query, writing only under ``scratch``."""
-    if hasattr(reporting, name) and name not in ("recent_analytics", "metrics_report"):
+    if hasattr(reporting, name) and name not in ("recent_analytics", "metrics_report", "mode_extents"):
         return getattr(reporting, name)(spark, root)
     if hasattr(analyses, name):
         return getattr(analyses, name)(spark, root)
@@ -34,6 +34,8 @@ def run_job(name, spark, root, scratch):
         return reporting.recent_analytics(spark, root, AS_OF)
     if name == "metrics_report":
         return reporting.metrics_report(spark, root, AS_OF)
+    if name == "mode_extents":
+        return reporting.mode_extents(spark, root, AS_OF)
     if name == "history_summaries":
         target = ParquetStore(spark, f"{scratch}/summaries")
         return history.history_summaries(spark, parquet_store(spark, root), target)

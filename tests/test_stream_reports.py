@@ -9,7 +9,7 @@ from compare import assert_same_rows
 from plover.operators.decode import decode_messages
 from plover.plans import batches, summaries
 from plover.plans.catalog import TABLE_SCHEMAS, parquet_store
-from plover.schemas import ANALYTICS, PROCESSED
+from plover.schemas import PROCESSED
 from plover.sources.messages import FileTransport
 from plover.sources.store import ParquetStore
 from plover.streaming import ingest, windows
