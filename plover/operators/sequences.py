@@ -31,40 +31,73 @@ def _add(local: Column, carry: Column) -> Column:
     )
 
 
+_KINDS = {
+    "sum": (F.sum, _add),
+    "max": (F.max, lambda local, carry: F.greatest(local, carry)),
+}
+
+
 def prefix_sums(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     sums: dict[str, Column],
     partitions: int | None = None,
+    how: str = "sum",
+    exclusive: bool = False,
 ) -> DataFrame:
-    """Add inclusive running sums of ``sums`` (name → bigint column) within each group.
+    """Add running sums (or maxima, ``how="max"``) of ``sums`` (name → column) within each group.
 
-    ``order`` must order the rows of a group totally (end it with a unique column), so
-    the result does not depend on partitioning. Null inputs are skipped, and a running
-    sum is null until the group's first non-null value, as ``sum`` over a window is.
+    The running value covers the rows up to and including the current one, or only the
+    rows before it when ``exclusive``. ``order`` should order the rows of a group totally
+    (end it with a unique column) for the result not to depend on partitioning. Null inputs
+    are skipped, and a running value is null until the group's first non-null input, as a
+    window ``sum``/``max`` is.
     """
     group, order = list(group), list(order)
+    agg, combine = _KINDS[how]
     sliced = df.repartitionByRange(_partitions(df, partitions), *[F.col(c).asc_nulls_last() for c in group + order])
     sliced = sliced.withColumn(_PID, F.spark_partition_id())
-    in_slice = Window.partitionBy(_PID, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.select("*", *[F.sum(expr).over(in_slice).alias(f"_l_{n}") for n, expr in sums.items()])
-    totals = sliced.groupBy(_PID, *group).agg(*[F.sum(expr).alias(f"_t_{n}") for n, expr in sums.items()])
+    upto = -1 if exclusive else 0
+    in_slice = Window.partitionBy(_PID, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    local = sliced.select("*", *[agg(expr).over(in_slice).alias(f"_l_{n}") for n, expr in sums.items()])
+    totals = sliced.groupBy(_PID, *group).agg(*[agg(expr).alias(f"_t_{n}") for n, expr in sums.items()])
     earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         F.col(_PID).alias("_k_pid"),
         *[F.col(c).alias(f"_k_{c}") for c in group],
-        *[F.sum(f"_t_{n}").over(earlier).alias(f"_c_{n}") for n in sums],
+        *[agg(f"_t_{n}").over(earlier).alias(f"_c_{n}") for n in sums],
     )
     cond = [F.col(_PID) == F.col("_k_pid")] + [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in group]
     joined = local.join(carry, on=cond, how="left")
     out = joined.select(
         *[F.col(c) for c in df.columns],
-        *[_add(F.col(f"_l_{n}"), F.col(f"_c_{n}")).cast("bigint").alias(n) for n in sums],
+        *[combine(F.col(f"_l_{n}"), F.col(f"_c_{n}")).alias(n) for n in sums],
     )
+    if how == "sum":
+        out = out.select(*[F.col(c) for c in df.columns], *[F.col(n).cast("bigint").alias(n) for n in sums])
     return out
 
 
+def merge_intervals(
+    df: DataFrame, group: Sequence[str], start: str, end: str, gap_seconds: int, order: Sequence[str] = ()
+) -> DataFrame:
+    """Number the merged runs of intervals within each group: ``_run`` (1, 2, ...).
+
+    Intervals sorted by start belong to one run while each starts less than ``gap_seconds``
+    after the latest end seen so far in the group. The latest end is an exclusive running
+    maximum and the run number a running count of run starts, both from
+    :func:`prefix_sums`, so a group with a huge number of intervals is spread over many
+    tasks. ``order`` adds tie-break columns after ``start`` and ``end``.
+    """
+    keys = [start, end, *order]
+    seen = prefix_sums(df, group, keys, {"_seen": F.unix_micros(end)}, how="max", exclusive=True)
+    starts_run = F.col("_seen").isNull() | (F.unix_micros(start) >= F.col("_seen") + F.lit(gap_seconds * 1_000_000))
+    flagged = seen.withColumn("_starts", starts_run.cast("bigint")).drop("_seen")
+    runs = prefix_sums(flagged, group, keys, {"_run": F.col("_starts")})
+    return runs.drop("_starts")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` where a null key matches a null key; keeps the left key columns."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])

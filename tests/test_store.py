@@ -91,3 +91,17 @@ def test_jdbc_storage_with_a_catalog_query(spark, scratch):
     store.append(_raw(spark, ["1"]), RAW.table)
     row = store.storage([RAW.table]).collect()[0]
     assert (row.table_name, row.table_rows, row.size_bytes) == ("raw_tweets", 1, 4096)
+
+
+def test_history_summaries_equal_the_reports(spark, scratch, data_dir):
+    from compare import assert_same_rows
+    from plover.operators import reports as rep
+    from plover.plans.catalog import parquet_store
+
+    source = parquet_store(spark, f"{data_dir}/odd")
+    target = ParquetStore(spark, f"{scratch}/summaries")
+    history.history_summaries(spark, source, target).collect()
+    analytics = source.read(ANALYTICS.table)
+    assert_same_rows(target.read(USER_SUMMARY).collect(), rep.user_stats(analytics).collect())
+    assert_same_rows(target.read(LANGUAGE_SUMMARY).collect(), rep.language_stats(analytics).collect())
+    assert_same_rows(target.read(HASHTAG_SUMMARY).collect(), rep.hashtag_stats(source.read("processed_tweets")).collect())

@@ -82,3 +82,31 @@ def test_merged_summary_equals_recomputed(spark, root, scratch, summary):
     assert_same_rows(merged.collect(), want.collect())
     summaries.compact(store, summary)
     assert_same_rows(summaries.read_summary(store, summary).collect(), want.collect())
+
+
+def test_sessions_split_at_exactly_the_gap(spark):
+    def ts(minute):
+        return f"Sun Feb 01 {minute // 60:02d}:{minute % 60:02d}:00 +0000 2026"
+
+    # Gaps of 29, 30 and 31 minutes; only the first keeps the session going.
+    rows = [("u1", ts(0), 1), ("u1", ts(29), 2), ("u1", ts(59), 3), ("u1", ts(90), 4), ("u2", ts(5), None), (None, ts(6), 7)]
+    df = spark.createDataFrame(rows, "user_id string, timestamp string, engagement int")
+    got = sorted((r.user_id, r.session_start.minute + 60 * r.session_start.hour, r.posts, r.total_engagement)
+                 for r in windows.USER_SESSIONS.final(windows.USER_SESSIONS.partial(df)).collect())
+    assert got == [("u1", 0, 2, 3), ("u1", 59, 1, 3), ("u1", 90, 1, 4), ("u2", 5, 1, None)]
+
+
+def test_session_merge_of_long_partials(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 2, 1)
+
+    def m(x):
+        return t0 + dt.timedelta(minutes=x)
+
+    # A long partial session covers later short ones; another touches it within the gap.
+    parts = [("u", m(0), m(100), 3, 1), ("u", m(10), m(11), 1, 1), ("u", m(50), m(51), 1, None),
+             ("u", m(129), m(129), 1, 2), ("u", m(160), m(160), 1, 5)]
+    df = spark.createDataFrame(parts, "user_id string, session_start timestamp, session_end timestamp, posts bigint, total_engagement bigint")
+    got = sorted(tuple(r) for r in windows.merge_sessions(df).collect())
+    assert got == [("u", m(0), m(129), 6, 4), ("u", m(160), m(160), 1, 5)]
