@@ -87,16 +87,24 @@ class FileTransport:
         return df.withColumn("topic", F.lit(topic)).select(*MESSAGE_COLUMNS)
 
     def append_log(self, messages: DataFrame) -> None:
-        """Append rows that already carry every message column, one folder per topic."""
-        for_topic = messages.select(*MESSAGE_COLUMNS).repartition("topic", "partition")
-        for_topic.write.mode("append").partitionBy("topic").parquet(self.root)
+        """Append rows that already carry every message column, one folder per topic.
+
+        Each log partition's messages of one append go to one file, in offset order, so a
+        stream that takes files in order reads every partition in order, as from a broker.
+        """
+        ordered = messages.select(*MESSAGE_COLUMNS).repartition("topic", "partition")
+        ordered.sortWithinPartitions("topic", "partition", "offset").write.mode("append").partitionBy("topic").parquet(
+            self.root
+        )
 
     def publish(self, messages: DataFrame) -> None:
         """Append ``topic, key, value`` rows as a log.
 
         The log partition is a hash of the key, so one key stays in one partition, and
-        offsets increase within a partition in write order. Every message is written once
-        per call; nothing is deduplicated.
+        each log partition is written as one ordered file per call, offsets increasing in
+        write order: like a broker's partition, it is the unit of order and of parallelism,
+        so a large topic needs correspondingly many partitions. Every message is written
+        once per call; nothing is deduplicated.
         """
         logged = (
             messages.select(
