@@ -122,3 +122,17 @@ def test_rejects_by_reason_shares(spark):
     assert {r: n for (_, r), (n, _) in rows.items()} == expected
     for (_, r), (n, share) in rows.items():
         assert share == pytest.approx(n / total)
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_decode_of_every_stored_message_matches_python(spark, data_dir, sf):
+    messages = spark.read.parquet(f"{data_dir}/{sf}/messages.parquet")
+    raw = {(r.topic, r.partition, r.offset): (r.key, r.value) for r in messages.collect()}
+    for shape in (RAW, PROCESSED, ANALYTICS):
+        for row in dec.decode_messages(messages, shape).collect():
+            key, value = raw[(row.topic, row.partition, row.offset)]
+            fields, corrupt, empty = python_decode(bytes(value) if value is not None else None, shape)
+            text_key = bytes(key).decode("utf-8", errors="replace") if key is not None else None
+            assert {n: row[n] for n in shape.names} == fields
+            assert (row.corrupt, row.key) == (corrupt, text_key)
+            assert row.reason == python_reason(fields, corrupt, empty, text_key, shape)
