@@ -110,3 +110,71 @@ def test_session_merge_of_long_partials(spark):
     df = spark.createDataFrame(parts, "user_id string, session_start timestamp, session_end timestamp, posts bigint, total_engagement bigint")
     got = sorted(tuple(r) for r in windows.merge_sessions(df).collect())
     assert got == [("u", m(0), m(129), 6, 4), ("u", m(160), m(160), 1, 5)]
+
+
+def python_accepted(messages, shape, stored_keys, with_time=False):
+    """First valid message per record key (timestamp, partition, offset), keys not stored."""
+    from test_decode import python_decode, python_reason
+
+    best = {}
+    for r in messages:
+        key = bytes(r.key).decode("utf-8", errors="replace") if r.key is not None else None
+        fields, corrupt, empty = python_decode(bytes(r.value) if r.value is not None else None, shape)
+        if python_reason(fields, corrupt, empty, key, shape) is not None:
+            continue
+        record_key = fields[shape.post_id] if shape.post_id else key
+        rank = (r.timestamp, r.partition, r.offset)
+        if record_key not in best or rank < best[record_key][0]:
+            best[record_key] = (rank, fields)
+    if with_time:
+        return {k: (rank[0], f) for k, (rank, f) in best.items() if k not in stored_keys}
+    return {k: f for k, (_, f) in best.items() if k not in stored_keys}
+
+
+def test_hourly_batch_reports_match_python(spark, root):
+    import collections
+    import datetime as dt
+
+    from plover.schemas import ANALYTICS
+
+    msgs = parquet_store(spark, root).read("messages")
+    stored = {r[0] for r in parquet_store(spark, root).read(PROCESSED.table).select("tweet_id").collect()}
+
+    def hour(ts):
+        return ts.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+
+    processed = python_accepted(msgs.where(F.col("topic") == PROCESSED.topic).collect(), PROCESSED, stored, with_time=True)
+    want = collections.Counter((hour(t), f["user"]) for t, f in processed.values())
+    got = {(r.batch_start, r.user): r.tweet_count for r in batches.batch_user_counts(spark, root).collect()}
+    assert got == dict(want)
+
+    analytics = python_accepted(msgs.where(F.col("topic") == ANALYTICS.topic).collect(), ANALYTICS, set(), with_time=True)
+    sums = {}
+    for t, f in analytics.values():
+        k = (hour(t), f["username"])
+        if f["engagement"] is not None:
+            sums[k] = (sums.get(k) or 0) + f["engagement"]
+        else:
+            sums.setdefault(k, None)
+    got = {(r.batch_start, r.username): r.total_engagement for r in batches.batch_top_users(spark, root).collect()}
+    assert got == sums
+    assert all(isinstance(k[0], dt.datetime) for k in got)
+
+
+@pytest.mark.parametrize("shape_name", ["raw", "processed", "analytics"])
+def test_ingest_of_real_messages_matches_python(spark, root, scratch, shape_name):
+    from plover.schemas import SHAPES
+
+    shape = {s.name: s for s in SHAPES}[shape_name]
+    before = parquet_store(spark, root).read(shape.table)
+    store = ParquetStore(spark, f"{scratch}/store", dict(TABLE_SCHEMAS))
+    store.append(before, shape.table)
+    log, msgs = message_log(spark, root, scratch, shape.topic)
+    ingest.await_all(spark, [ingest.start_ingest(spark, log, store, shape)])
+    stored_keys = set() if shape.post_id is None else {r[0] for r in before.select(shape.post_id).collect()}
+    want = python_accepted(msgs.collect(), shape, stored_keys)
+    after = store.read(shape.table)
+    new = after.where(F.col("source_key").isNotNull()) if shape.post_id is None else after.join(before.select(shape.post_id), shape.post_id, "left_anti")
+    got = {(r["source_key"] if shape.post_id is None else r[shape.post_id]): {n: r[n] for n in shape.names} for r in new.collect()}
+    assert got == want
+    assert after.count() == before.count() + len(want)
