@@ -60,14 +60,26 @@ def accepted(decoded: DataFrame, shape: Shape) -> DataFrame:
     return first_per_key(valid.select(*cols), shape.dedup_key)
 
 
-def new_rows(winners: DataFrame, stored: DataFrame, shape: Shape, broadcast_keys: int | None = None) -> DataFrame:
+def new_rows(
+    winners: DataFrame,
+    stored: DataFrame,
+    shape: Shape,
+    broadcast_keys: int | None = None,
+    key_range: tuple[str, str] | None = None,
+) -> DataFrame:
     """Winners whose key is not stored yet.
 
-    When the batch's key count is known to be small, the stored key column is semi-joined
-    against the broadcast batch keys first: the stored side is then scanned map-side with no
-    shuffle, and only the few stored keys that recur reach the anti join.
+    ``key_range`` (the least and greatest key of the batch) limits the stored scan: the
+    range filter reaches the Parquet reader, whose file and row-group statistics skip the
+    stored data holding no key in that range. When the batch's key count is known to be
+    small, the stored key column is semi-joined against the broadcast batch keys: the
+    stored side is then scanned map-side with no shuffle, and only the few stored keys that
+    recur reach the anti join.
     """
     key = shape.dedup_key
+    if key_range is not None:
+        lo, hi = key_range
+        stored = stored.where((F.col(key) >= F.lit(lo)) & (F.col(key) <= F.lit(hi)))
     if broadcast_keys is not None:
         batch_keys = F.broadcast(winners.select(key))
         stored = stored.select(key).where(F.col(key).isNotNull()).join(batch_keys, key, "left_semi")
@@ -138,12 +150,16 @@ class BatchIngest:
     def _store(self, decoded: DataFrame, batch_id: int) -> DataFrame:
         """Append the batch's new rows; returns them (recomputable) for the reports."""
         shape, store = self.shape, self.store
-        # The batch's message count bounds its key count, so it decides the broadcast.
-        n_messages = decoded.count()
+        # The batch's message count bounds its key count, so it decides the broadcast; the
+        # least and greatest valid key bound the part of the stored keys worth reading.
+        key = "key" if shape.post_id is None else shape.post_id
+        stats = dec.valid(decoded).agg(F.count("*"), F.min(key), F.max(key)).collect()[0]
+        n_messages, lo, hi = stats[0], stats[1], stats[2]
         winners = accepted(decoded, shape)
         stored = store.read_before(self.table, batch_id)
         bounded = n_messages <= self.broadcast_keys
-        fresh = new_rows(winners, stored, shape, n_messages if bounded else None)
+        key_range = (lo, hi) if lo is not None else ("", "")
+        fresh = new_rows(winners, stored, shape, n_messages if bounded else None, key_range)
         numbered = shape is ANALYTICS  # ids are numbered in two passes over the same partitions
         if numbered:
             fresh = fresh.persist()
