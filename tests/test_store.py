@@ -61,8 +61,13 @@ def test_storage_counts_rows_and_bytes(spark, scratch):
     assert row.table_rows == 3 and row.size_bytes > 0
 
 
+def _derby_log_to(spark, folder):
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+
+
 def test_history_summaries_over_jdbc(spark, scratch):
     """The history job reading from and writing to an embedded, in-process Derby database."""
+    _derby_log_to(spark, scratch)
     url = f"jdbc:derby:{scratch}/db;create=true"
     options = {"url": url, "driver": "org.apache.derby.jdbc.EmbeddedDriver", "checkpointRoot": f"{scratch}/ck"}
     store = JdbcStore(spark, options, dict(TABLE_SCHEMAS))
@@ -82,6 +87,7 @@ def test_history_summaries_over_jdbc(spark, scratch):
 
 
 def test_jdbc_storage_with_a_catalog_query(spark, scratch):
+    _derby_log_to(spark, scratch)
     url = f"jdbc:derby:{scratch}/db2;create=true"
     # Derby's catalog has no sizes; a constant query stands in for one here.
     size_query = "SELECT 'RAW_TWEETS' AS table_name, 4096 AS size_bytes FROM SYSIBM.SYSDUMMY1 WHERE 'raw_tweets' IN ({tables})"
