@@ -6,6 +6,10 @@ the whole job. :func:`prefix_sums` instead range-partitions the rows by (group,
 a hot group is cut into many consecutive slices processed in parallel. Each slice computes
 its own running sums; the sums of the earlier slices of the same group (one small row per
 slice and group) are then added as a carry.
+
+Both uses of the slices (the running values and the per-slice totals) read one range
+exchange, which Spark's exchange reuse shares between them within the query, so every row
+and its carry agree on the slice numbering.
 """
 
 from __future__ import annotations

@@ -64,3 +64,10 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, root):
 def test_first_wins_combines_before_the_shuffle(spark, root):
     text = plan(batches.batch_user_counts(spark, root))
     assert "partial_min_by" in text
+
+
+def test_slices_share_one_range_exchange(spark, root):
+    df = analyses.user_running_totals(spark, root)
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in text and "ReusedExchange" in text
