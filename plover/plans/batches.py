@@ -40,24 +40,30 @@ def _analytics_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_user_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival-hour batch and screen name, the posts the ingest newly stores."""
     return rep.batch_user_counts(_processed_batches(spark, root), BATCH)
 
 
 def batch_avg_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival-hour batch, mean retweets and likes of the newly stored posts."""
     return rep.batch_avg_metrics(_processed_batches(spark, root), BATCH)
 
 
 def batch_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival-hour batch and first hashtag, the newly stored posts."""
     return rep.batch_hashtag_counts(_processed_batches(spark, root), BATCH)
 
 
 def batch_language_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival-hour batch and language, mean and total engagement of new rows."""
     return rep.batch_language_engagement(_analytics_batches(spark, root), BATCH)
 
 
 def batch_top_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival-hour batch and location, summed followers of new rows."""
     return rep.batch_top_locations(_analytics_batches(spark, root), BATCH)
 
 
 def batch_top_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival-hour batch and screen name, total engagement of new rows."""
     return rep.batch_top_users(_analytics_batches(spark, root), BATCH)

@@ -34,10 +34,12 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tweets_table(spark: SparkSession, root: str) -> DataFrame:
+    """The input documents kept as a table (one row per document, with its source file)."""
     return parquet_store(spark, root).read("tweets")
 
 
 def messages_table(spark: SparkSession, root: str) -> DataFrame:
+    """The message log kept as a table (key, value, topic, partition, offset, timestamp)."""
     return parquet_store(spark, root).read("messages")
 
 
@@ -45,44 +47,54 @@ def messages_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The input documents as nine-column raw rows."""
     return shapes.to_raw(tweets_table(spark, root))
 
 
 def flatten_processed(spark: SparkSession, root: str) -> DataFrame:
+    """The input documents as seven-column processed rows."""
     return shapes.to_processed(tweets_table(spark, root))
 
 
 def flatten_analytics(spark: SparkSession, root: str) -> DataFrame:
+    """The input documents as seven-column analytics rows."""
     return shapes.to_analytics(tweets_table(spark, root))
 
 
 def decode_raw_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw_tweets message decoded, with its position and corrupt flag."""
     return dec.decoded_view(dec.decode_messages(messages_table(spark, root), RAW), RAW)
 
 
 def decode_processed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every processed_tweets message decoded, with its position and corrupt flag."""
     return dec.decoded_view(dec.decode_messages(messages_table(spark, root), PROCESSED), PROCESSED)
 
 
 def decode_analytics_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every analytics message decoded, with its key, position and corrupt flag."""
     return dec.decoded_view(dec.decode_messages(messages_table(spark, root), ANALYTICS), ANALYTICS)
 
 
 def split_rejected_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every message ingestion diverts, with the first reason it fails."""
     return dec.rejected_messages(messages_table(spark, root))
 
 
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Diverted messages per topic and reason, and their share of the topic."""
     return dec.rejects_by_reason(messages_table(spark, root))
 
 
 def parse_event_times(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored raw post's time text with its parsed UTC event time."""
     return _raw(spark, root).select("id_str", "created_at", event_time("created_at").alias("event_time"))
 
 
 def recent_analytics(
     spark: SparkSession, root: str, as_of: dt.datetime | str | None = None, lookback: str = "1 hour"
 ) -> DataFrame:
+    """Analytics rows posted at or after ``as_of`` minus ``lookback``, with their event time."""
     return met.recent(_analytics(spark, root), as_of, lookback)
 
 
@@ -90,42 +102,52 @@ def recent_analytics(
 
 
 def user_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The per-screen-name report, ranked by total engagement."""
     return lb.ranked(rep.user_stats(_analytics(spark, root)), "total_engagement", "username")
 
 
 def engagement_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and maximum retweets and likes over stored processed posts."""
     return rep.engagement_stats(_processed(spark, root))
 
 
 def language_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The per-language report, ranked by posts."""
     return lb.ranked(rep.language_stats(_analytics(spark, root)), "tweet_count", "language")
 
 
 def location_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The per-location report, ranked by summed followers."""
     return lb.ranked(rep.location_stats(_analytics(spark, root)), "total_followers", "location")
 
 
 def hashtag_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The per-first-hashtag report, ranked by usage."""
     return lb.ranked(rep.hashtag_stats(_processed(spark, root)), "usage_count", "hashtags")
 
 
 def analysis_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct screen names and languages (null not counted), mean and maximum engagement."""
     return rep.analysis_metrics(_analytics(spark, root))
 
 
 def top_users(spark: SparkSession, root: str) -> DataFrame:
+    """The five screen names with the most engagement."""
     return lb.top_k(rep.user_stats(_analytics(spark, root)), "total_engagement", "username", 5)
 
 
 def top_locations(spark: SparkSession, root: str) -> DataFrame:
+    """The five locations with the most summed followers."""
     return lb.top_k(rep.location_stats(_analytics(spark, root)), "total_followers", "location", 5)
 
 
 def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most used stored first hashtags."""
     return lb.top_k(rep.hashtag_stats(_processed(spark, root)), "usage_count", "hashtags", 10)
 
 
 def top_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty languages with the most posts."""
     return lb.top_k(rep.language_stats(_analytics(spark, root)), "tweet_count", "language", 20)
 
 
@@ -133,6 +155,7 @@ def top_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_storage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and bytes per stored table, and their total."""
     return met.table_storage(parquet_store(spark, root).storage(list(BASE_TABLES)))
 
 
