@@ -131,6 +131,9 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two stored edge lists are equal: counts first, the full comparison only if they agree."""
+    if a.count() != b.count():
+        return False
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
