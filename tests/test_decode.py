@@ -136,3 +136,40 @@ def test_decode_of_every_stored_message_matches_python(spark, data_dir, sf):
             assert {n: row[n] for n in shape.names} == fields
             assert (row.corrupt, row.key) == (corrupt, text_key)
             assert row.reason == python_reason(fields, corrupt, empty, text_key, shape)
+
+
+def python_event_time(text):
+    """The post time layout read with the standard library; None for anything else."""
+    import re
+
+    if text is None or not re.fullmatch(
+        r"[A-Za-z]{3} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}", text
+    ):
+        return None
+    try:
+        return dt.datetime.strptime(text[4:], "%b %d %H:%M:%S %z %Y")
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_late_arrivals_match_python(spark, data_dir, sf):
+    import math
+
+    from plover.operators.quality import late_arrivals
+
+    messages = spark.read.parquet(f"{data_dir}/{sf}/messages.parquet")
+    want = {}
+    for r in messages.collect():
+        shape = {s.topic: s for s in (RAW, PROCESSED, ANALYTICS)}.get(r.topic)
+        if shape is None:
+            continue
+        fields, _, _ = python_decode(bytes(r.value) if r.value is not None else None, shape)
+        post = python_event_time(fields[shape.time_column])
+        timed, late, worst = want.get(r.topic, (0, 0, None))
+        if post is not None:
+            delay = math.floor((r.timestamp.replace(tzinfo=dt.timezone.utc) - post).total_seconds())
+            timed, late, worst = timed + 1, late + (delay > 3600), delay if worst is None else max(worst, delay)
+        want[r.topic] = (timed, late, worst)
+    got = {r.topic: (r.timed, r.late, r.max_delay_seconds) for r in late_arrivals(messages).collect()}
+    assert got == want

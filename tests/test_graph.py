@@ -84,3 +84,34 @@ def test_mention_rank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0)
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-9)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def real_root(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
+def test_components_of_real_documents(spark, real_root):
+    from plover.plans import analyses
+
+    tweets = spark.read.parquet(f"{real_root}/tweets.parquet").select("hashtags").collect()
+    docs = [sorted({t for t in (r.hashtags or []) if t}) for r in tweets]
+    nodes = {t for d in docs for t in d}
+    edges = [(a, b) for d in docs for i, a in enumerate(d) for b in d[i + 1:]]
+    want = union_find_components(nodes, edges)
+    got = {r.tag: (r.component, r.component_size) for r in analyses.hashtag_cooccurrence_components(spark, real_root).collect()}
+    assert got == want
+
+
+def test_mention_rank_of_real_posts(spark, real_root):
+    from plover.plans import analyses
+
+    raw = spark.read.parquet(f"{real_root}/raw_tweets.parquet")
+    nodes, edges = mentions.mention_graph(raw)
+    want = power_iteration(sorted(r.name for r in nodes.collect()), [tuple(r) for r in edges.collect()])
+    got = analyses.mention_influence_rank(spark, real_root).collect()
+    assert {r.name for r in got} == set(want)
+    for r in got:
+        assert r.score == pytest.approx(want[r.name], abs=1e-9)
+    ordered = sorted(got, key=lambda r: (-r.score, r.name))
+    assert [r["rank"] for r in ordered] == list(range(1, len(got) + 1))
