@@ -220,6 +220,8 @@ class JdbcStore:
     options: dict[str, str]
     schemas: dict[str, T.StructType] = field(default_factory=dict)
     partitioning: dict[str, dict[str, str]] = field(default_factory=dict)
+    # Alternatively, one WHERE condition per read task, for tables without a numeric column.
+    predicates: dict[str, list[str]] = field(default_factory=dict)
     column_types: dict[str, str] = field(default_factory=dict)  # table -> createTableColumnTypes
     # A catalog query giving ``table_name, size_bytes`` for the tables named in ``{tables}``,
     # for example MySQL's: SELECT table_name, data_length + index_length AS size_bytes
@@ -242,9 +244,13 @@ class JdbcStore:
         return {k: v for k, v in self.options.items() if k != "checkpointRoot"}
 
     def read(self, name: str) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self._conn()).option("dbtable", name)
-        reader = reader.options(**self.partitioning.get(name, {}))
-        df = reader.load()
+        if name in self.predicates:
+            conn = self._conn()
+            url = conn.pop("url")
+            df = self.spark.read.jdbc(url, name, predicates=self.predicates[name], properties=conn)
+        else:
+            reader = self.spark.read.format("jdbc").options(**self._conn()).option("dbtable", name)
+            df = reader.options(**self.partitioning.get(name, {})).load()
         df = df.toDF(*[c.lower() for c in df.columns])
         if name in self.schemas:
             df = df.select(

@@ -111,3 +111,18 @@ def test_history_summaries_equal_the_reports(spark, scratch, data_dir):
     assert_same_rows(target.read(USER_SUMMARY).collect(), rep.user_stats(analytics).collect())
     assert_same_rows(target.read(LANGUAGE_SUMMARY).collect(), rep.language_stats(analytics).collect())
     assert_same_rows(target.read(HASHTAG_SUMMARY).collect(), rep.hashtag_stats(source.read("processed_tweets")).collect())
+
+
+def test_jdbc_reads_in_parallel_by_predicates(spark, scratch):
+    _derby_log_to(spark, scratch)
+    options = {"url": f"jdbc:derby:{scratch}/db3;create=true", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    store = JdbcStore(spark, options, dict(TABLE_SCHEMAS))
+    store.create_if_absent(RAW.table, RAW.table_schema)
+    rows = [(str(i), "t", None, "#a", "u", "n", i, 0, "en") for i in range(1, 5)]
+    store.append(spark.createDataFrame(rows, RAW.table_schema), RAW.table)
+    # Spark creates quoted lower-case column names; Derby keeps strings as CLOBs, so split on an int.
+    halves = ['"retweet_count" < 3', '"retweet_count" >= 3']
+    split = JdbcStore(spark, options, dict(TABLE_SCHEMAS), predicates={RAW.table: halves})
+    df = split.read(RAW.table)
+    assert df.rdd.getNumPartitions() == 2
+    assert sorted(r.id_str for r in df.collect()) == ["1", "2", "3", "4"]
