@@ -110,6 +110,7 @@ def history_summaries(spark: SparkSession, source: TableStore, target: TableStor
     tables = read_base_tables(source)
     rollup = analytics_rollup(tables[ANALYTICS.table]).persist()
     try:
+        rollup.count()  # build it once, before the concurrent summary writes read it
         write_summaries(summaries(tables, rollup), target)
         row = totals(tables, rollup).collect()[0]
     finally:

@@ -167,15 +167,22 @@ class ParquetStore:
     def replace(self, tables: dict[str, DataFrame]) -> None:
         """Replace several tables together.
 
-        Every new table is written in full first; only then are the pointers flipped. An
-        error while computing or writing leaves every table as it was.
+        Every new table is written in full first (as concurrent Spark jobs, since they are
+        independent); only then are the pointers flipped. An error while computing or writing
+        any of them leaves every table as it was.
         """
-        staged = {}
+        from concurrent.futures import ThreadPoolExecutor
+
         stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        for name, df in tables.items():
-            target = f"{self.root}/{name}.v{stamp}.parquet"
-            df.write.mode("errorifexists").parquet(f"{target}/{BATCH_COLUMN}={new_batch_label()}")
-            staged[name] = target
+        staged = {name: f"{self.root}/{name}.v{stamp}.parquet" for name in tables}
+        label = new_batch_label()
+
+        def write(name: str) -> None:
+            tables[name].write.mode("errorifexists").parquet(f"{staged[name]}/{BATCH_COLUMN}={label}")
+
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+            for done in [pool.submit(write, name) for name in tables]:
+                done.result()
         for name, target in staged.items():
             _write_text_atomically(self.spark, self._pointer(name), target)
 
