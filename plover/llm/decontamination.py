@@ -52,7 +52,7 @@ def benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str) -> Dat
     """(length, item, window, fingerprint) for each distinct window; an item of fewer words is one window."""
     items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), words(F.col(text_col)).alias("words"))
     items = items.where(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
-    starts = items.select("item", "words", "length", F.explode(_indexes(F.size("words") - F.col("length") + 1)).alias("start"))
+    starts = items.select("item", "words", "length", F.explode_outer(_indexes(F.size("words") - F.col("length") + 1)).alias("start"))
     found = starts.select("item", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
     hashed = found.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     own = F.coalesce(*(F.when(F.col("length") == n, F.get(fingerprints("hashes", n), F.lit(0))) for n in range(1, WINDOW + 1)))
@@ -67,8 +67,9 @@ def _hits(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     # The first mark of a document stands for the document itself.
     marks = [F.struct(F.lit(n).alias("length"), F.concat(F.array(F.lit(0).cast("long")), fingerprints("hashes", n)).alias("marks")) for n in lengths]
     marked = marked.select("doc_id", "part", "words", F.array(*marks).alias("by_length"))
-    each = marked.select("doc_id", "part", "words", F.inline("by_length"))
-    each = each.select("doc_id", "part", "words", "length", F.posexplode("marks").alias("at", "fingerprint"))
+    # The outer forms, as for the others Spark filters on the array's size first, and makes the array again for that.
+    each = marked.select("doc_id", "part", "words", F.inline_outer("by_length"))
+    each = each.select("doc_id", "part", "words", "length", F.posexplode_outer("marks").alias("at", "fingerprint"))
     seeds = each.join(known.withColumn("seed", F.lit(True)), ["length", "fingerprint"], "left").where("at = 0 or seed")
     window = F.when(F.col("at") > 0, F.array_join(F.slice("words", F.greatest("at", F.lit(1)), F.col("length")), " "))
     extended = seeds.select("doc_id", "part", F.size("words").alias("n_words"), "at", "length", window.alias("window"))

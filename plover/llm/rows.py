@@ -29,3 +29,11 @@ def with_text(docs: DataFrame, text: Column, text_col: str) -> list[Column]:
     """The columns of docs out of the struct `row`, with another text; n_chars, if there, follows it."""
     new = {text_col: text, "n_chars": F.char_length(text).cast("long")}
     return [new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns]
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that driver and executors share, as spark.checkpoint.dir or the context names it."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return folder.rstrip("/")
