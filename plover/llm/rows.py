@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def with_text(docs: DataFrame, text: Column, text_col: str) -> list[Column]:
     """The columns of docs out of the struct `row`, with another text; n_chars, if there, follows it."""
-    new = {text_col: text, "n_chars": F.char_length(text).cast("long")}
+    new = {"n_chars": F.char_length(text).cast("long"), text_col: text}
     return [new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns]
 
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plover.llm.rows import read_table, text_part
+from plover.llm.rows import beside, read_table, text_part
 from plover.operators.hashtags import connected_components
 
 SHINGLE = 4
@@ -149,10 +149,10 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 def near_duplicates(
     docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(doc_id, part, fingerprint, component_id) for each row of docs.
+    """(doc_id, part, fingerprint, component, component_id) for each row of docs.
 
     Fingerprints link at most_bits differing bits or fewer; component_id is the smallest id that
-    links reach, the row's own included. Null and empty texts share fingerprint 0 and link like
+    links reach, the row's own included, and component the smallest fingerprint. Null and empty texts share fingerprint 0 and link like
     any other. Rows without an id are linked too, and get the smallest id of their group, or null.
     """
     spark = docs.sparkSession
@@ -161,8 +161,19 @@ def near_duplicates(
     classes = connected_components(spark, smallest.select(F.col("fingerprint").alias("node")), links(smallest, most_bits))
     named = smallest.join(classes, smallest["fingerprint"] == classes["node"]).select("fingerprint", "component", "least")
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_print = named.join(least, "component").select("fingerprint", "component_id")
-    return each.join(by_print, "fingerprint").select("doc_id", "part", "fingerprint", "component_id")
+    by_print = named.join(least, "component").select("fingerprint", "component", "component_id")
+    return each.join(by_print, "fingerprint").select("doc_id", "part", "fingerprint", "component", "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The row of docs with the smallest id of each group of near duplicates.
+
+    Rows without an id stay only if their group has none with one. Rows equal in id and text are one document.
+    """
+    found = near_duplicates(docs, shingle, most_bits, id_col, text_col)
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "part")).alias("first"))
+    kept = first.select("first.doc_id", "first.part", F.lit(True).alias("kept"))
+    return beside(docs, kept, id_col, text_col).where("kept").select("row.*")
 
 
 def simhash_groups(spark, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plover.llm.rows import beside, read_table, text_part
+from plover.llm.rows import beside, read_table, text_part, with_text
 from plover.llm.texts import groups, lowest, mix, ranges, run_hashes, word_bounds, word_hashes
 
 WINDOW = 20
@@ -188,6 +188,13 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     return joined.select("row", "starts").mapInArrow(keep, f"row {joined.schema['row'].dataType.simpleString()}, n_words long, n_removed long, kept_text string")
 
 
+def deduplicated(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """docs with repeated words cut from their texts. Rows left without a word go; texts without repeats stay as they are."""
+    kept = without_repeats(docs, window, id_col, text_col).where("n_removed = 0 or n_removed < n_words")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row").getField(text_col))
+    return kept.select(*with_text(docs, text, text_col))
+
+
 def kept_words(spark, folder: str) -> DataFrame:
     """How many words each document has and loses as repeats, and the hash of what it keeps."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
