@@ -7,8 +7,12 @@ from array import array
 from collections.abc import Iterator
 from itertools import islice
 
-#: Words whose ids a worker remembers.
-MOST_WORDS = 400_000
+import numpy as np
+
+#: New words after which a worker forgets those that it hasn't met since the last time.
+MOST_WORDS = 250_000
+#: Stands between words that are encoded together.
+MARK = "\x01"
 
 
 def read_vocabulary(path: str) -> str:
@@ -32,9 +36,12 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.end = array("I", [end_id]).tobytes()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+        self.mark = self._ids([MARK])[0]
         one = [self._ids([x])[0] for x in ("re", "-made,", "re \n\t -made, ")]
         self.by_words = one[0] + one[1] == one[2]
+        self.folds = self._ids(["Re"]) == one[:1]
 
     @classmethod
     def shared(cls, vocabulary: str, end_id: int) -> "Encoder":
@@ -47,6 +54,31 @@ class Encoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words; most are encoded as one text, which takes less time than one by one."""
+        new, forms = [], []
+        for word in words:
+            if (ids := self.older.get(word)) is not None:
+                self.known[word] = ids
+                continue
+            base = word.lower() if self.folds and word.isascii() else word
+            # After a letter, a last stop or comma is a token run of its own.
+            tail = base[-1] if base[-1] in ".," and base[-2:-1].isalpha() else ""
+            base = base[: len(base) - len(tail)]
+            if base != word:
+                forms.append((word, base, tail))
+            new.append(base)
+        new = [w for w in {*new, ".", ","} if w not in self.known]
+        alone = new if len(self.mark) != 4 else [w for w in new if MARK in w]
+        self.known.update(zip(alone, self._ids(alone)))
+        together = [w for w in new if w not in self.known]
+        if together:
+            ids = np.frombuffer(self._ids([f" {MARK} ".join([*together, ""])])[0], np.uint32)
+            ends = np.flatnonzero(ids == np.frombuffer(self.mark, np.uint32)[0])
+            whole, starts = ids.tobytes(), np.concatenate([[0], ends[:-1] + 1])
+            self.known.update(zip(together, [whole[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())], strict=True))
+        self.known.update((word, self.known[base] + self.known[tail]) for word, base, tail in forms)
+
     def encode(self, texts: Iterator[str | None]) -> Iterator[bytes]:
         """The ids of each text; null counts as empty."""
         texts = iter(texts)
@@ -54,11 +86,10 @@ class Encoder:
             if not self.by_words:
                 yield from (ids + self.end for ids in self._ids(some))
                 continue
-            words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in some]
             if len(self.known) > MOST_WORDS:
-                self.known.clear()
-            new = list(set().union(*words).difference(self.known))
-            self.known.update(zip(new, self._ids(new)))
+                self.known, self.older = {"": b""}, self.known
+            words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in some]
+            self._learn(list(set().union(*words).difference(self.known)))
             yield from (b"".join(map(self.known.__getitem__, w)) + self.end for w in words)
 
 
