@@ -17,12 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plover.llm.bitmaps import SEGMENT_BITS, SEGMENTS, by_segment, is_set, merged
 from plover.llm.rows import beside, read_table, text_part, with_text
 from plover.llm.texts import groups, lowest, mix, ranges, run_hashes, word_bounds, word_hashes
 
 WINDOW = 20
-#: Cells of the sketch that travel and are merged together.
-SEGMENT_BITS = 20
 SKETCH_ROWS = 2
 #: The merged sketch is broadcast, at one bit a cell. Beyond this size its cells fill up: more windows are then
 #: grouped exactly, and the result stays the same.
@@ -64,7 +63,6 @@ def cells(values: np.ndarray, bits: int) -> np.ndarray:
 def repeated_cells(docs: DataFrame, text_col: str, window: int) -> tuple[Broadcast, int]:
     """The merged sketch with a bit for each cell that counts two or more, and the bits of a cell's number."""
     bits = sketch_bits(docs, text_col)
-    size = 1 << SEGMENT_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """This partition's counts, up to two, as the cell once or twice."""
@@ -73,11 +71,8 @@ def repeated_cells(docs: DataFrame, text_col: str, window: int) -> tuple[Broadca
         def sketch() -> pa.RecordBatch:
             own = np.sort(np.concatenate([cells(v, bits).ravel() for v in held]))
             own = own[(np.arange(len(own)) < 2) | (own != np.roll(own, 2))]
-            segment = (own >> np.uint64(SEGMENT_BITS)).astype(np.int32)
-            at = np.flatnonzero(np.diff(segment, prepend=-1))
-            inside = np.split((own & np.uint64(size - 1)).astype(np.uint32), at[1:])
             held.clear()
-            return pa.record_batch([pa.array(segment[at]), pa.array([x.tobytes() for x in inside], pa.binary())], ["segment", "cells"])
+            return by_segment(own)
 
         for batch in batches:
             for _, _, data, offsets in groups(batch.column(0)):
@@ -88,37 +83,12 @@ def repeated_cells(docs: DataFrame, text_col: str, window: int) -> tuple[Broadca
         if held:
             yield sketch()
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up the counts of each segment; its rows follow each other."""
-        now, counts = None, np.zeros(size, np.uint8)
-
-        def done() -> pa.RecordBatch:
-            return pa.record_batch([pa.array([now], pa.int32()), pa.array([np.packbits(counts > 1).tobytes()], pa.binary())], ["segment", "bits"])
-
-        for batch in batches:
-            for segment, own in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if segment != now:
-                    if now is not None:
-                        yield done()
-                    now, counts = segment, np.zeros(size, np.uint8)
-                counts = np.minimum(counts + np.bincount(np.frombuffer(own.as_buffer(), np.uint32), minlength=size), 2).astype(np.uint8)
-        if now is not None:
-            yield done()
-
-    parts = docs.select(text_col).mapInArrow(count, "segment int, cells binary")
-    merged = parts.repartition("segment").sortWithinPartitions("segment").mapInArrow(merge, "segment int, bits binary")
-    whole = np.zeros((SKETCH_ROWS << bits) // 8, np.uint8)
-    for row in merged.toLocalIterator():
-        at = row.segment * size // 8
-        whole[at : at + size // 8] = np.frombuffer(row.bits, np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(whole), bits
+    parts = docs.select(text_col).mapInArrow(count, SEGMENTS)
+    return docs.sparkSession.sparkContext.broadcast(merged(parts, SKETCH_ROWS << bits, 2)), bits
 
 
 def estimated_repeated(values: np.ndarray, sketch: np.ndarray, bits: int) -> np.ndarray:
-    found = np.ones(len(values), bool)
-    for row in cells(values, bits):
-        found &= (sketch[row >> np.uint64(3)] >> (7 - (row & np.uint64(7))).astype(np.uint8)) & 1 == 1
-    return found
+    return np.logical_and.reduce([is_set(sketch, row) for row in cells(values, bits)])
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
