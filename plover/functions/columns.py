@@ -17,7 +17,7 @@ UNKNOWN_LOCATION = "Unknown"
 # day, 24-hour time, signed four-digit UTC offset, four-digit year.
 TWEET_TIME_PATTERN = (
     r"^[A-Za-z]{3} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} "
-    r"[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+    r"[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"
 )
 # Spark refuses weekday names when parsing, so the parse starts after "Www ".
 TWEET_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"

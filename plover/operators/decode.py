@@ -87,9 +87,10 @@ def _once(*cols: Column) -> Column:
 
 
 # A flat JSON array or object: brackets with strings (which may contain anything escaped)
-# or other characters between them, but no nested brackets.
-_FLAT_ARRAY = r"\[(?:[^\[\]\"]|\"(?:[^\"\\]|\\.)*\")*\]"
-_FLAT_OBJECT = r"\{(?:[^{}\"]|\"(?:[^\"\\]|\\.)*\")*\}"
+# or other characters between them, but no nested brackets. The repeats are possessive:
+# others keep a stack frame for each character, and a long value would overflow the stack.
+_FLAT_ARRAY = r"\[(?:[^\[\]\"]|\"(?:[^\"\\]|\\.)*+\")*+\]"
+_FLAT_OBJECT = r"\{(?:[^{}\"]|\"(?:[^\"\\]|\\.)*+\")*+\}"
 
 
 def _field_value(parsed: Column, column) -> Column:

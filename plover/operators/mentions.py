@@ -63,4 +63,6 @@ def page_rank(
         scores = updated.drop("prev")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"page rank did not converge in {max_iter} rounds")
     return scores.select("name", "score")

@@ -7,9 +7,9 @@ a hot group is cut into many consecutive slices processed in parallel. Each slic
 its own running sums; the sums of the earlier slices of the same group (one small row per
 slice and group) are then added as a carry.
 
-Both uses of the slices (the running values and the per-slice totals) read one range
-exchange, which Spark's exchange reuse shares between them within the query, so every row
-and its carry agree on the slice numbering.
+Spark samples the bounds of the slices anew for every plan that asks for them. So the sliced
+rows are checkpointed once, and both the running values and the per-slice totals read that
+copy: every row and its carry agree on the slice numbering, whatever columns a caller selects.
 """
 
 from __future__ import annotations
@@ -22,6 +22,12 @@ from pyspark.sql import functions as F
 _PID = "_slice"
 
 
+def _sliced(df: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    """The rows in order of ``keys``, each with the number of its slice, stored once."""
+    ranged = df.repartitionByRange(_partitions(df, partitions), *[F.col(c).asc_nulls_last() for c in keys])
+    return ranged.withColumn(_PID, F.spark_partition_id()).checkpoint()
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -60,8 +66,7 @@ def prefix_sums(
     """
     group, order = list(group), list(order)
     agg, combine = _KINDS[how]
-    sliced = df.repartitionByRange(_partitions(df, partitions), *[F.col(c).asc_nulls_last() for c in group + order])
-    sliced = sliced.withColumn(_PID, F.spark_partition_id())
+    sliced = _sliced(df, group + order, partitions)
     upto = -1 if exclusive else 0
     in_slice = Window.partitionBy(_PID, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     local = sliced.select("*", *[agg(expr).over(in_slice).alias(f"_l_{n}") for n, expr in sums.items()])
@@ -124,8 +129,7 @@ def previous_values(
     slice and group). ``order`` must order a group's rows totally.
     """
     group, order = list(group), list(order)
-    sliced = df.repartitionByRange(_partitions(df, partitions), *[F.col(c).asc_nulls_last() for c in group + order])
-    sliced = sliced.withColumn(_PID, F.spark_partition_id())
+    sliced = _sliced(df, group + order, partitions)
     in_slice = Window.partitionBy(_PID, *group).orderBy(*order)
     local = sliced.select(
         "*",

@@ -152,7 +152,13 @@ class ParquetStore:
         return None
 
     def append(self, df: DataFrame, name: str, batch_id: int | None = None) -> None:
-        """Write ``df`` as the rows of one batch. Writing the same batch again replaces it."""
+        """Write ``df`` as the rows of one batch. Writing the same batch again replaces it.
+
+        A table that came as a single file or a plain folder is first copied into a batch of
+        its own, since Spark doesn't read such files beside batch folders.
+        """
+        if self.exists(name) and not self.batch_folders(name):
+            self.replace({name: self.read(name)})
         label = new_batch_label() if batch_id is None else batch_id
         df.write.mode("overwrite").parquet(f"{self.location(name)}/{BATCH_COLUMN}={label}")
 

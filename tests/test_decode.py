@@ -173,3 +173,11 @@ def test_late_arrivals_match_python(spark, data_dir, sf):
         want[r.topic] = (timed, late, worst)
     got = {r.topic: (r.timed, r.late, r.max_delay_seconds) for r in late_arrivals(messages).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("nested", ['["' + "x" * 20000 + '"]', "[" + ", ".join(["1"] * 20000) + "]", '{"a": "' + r"\"" * 20000 + '"}'])
+def test_long_nested_values_are_kept_as_text(spark, nested):
+    """The nested values are made up for the test."""
+    value = f'{{"id_str": "1", "text": {nested}}}'.encode()
+    row = dec.decode_messages(_messages(spark, RAW.topic, [value]), RAW).first()
+    assert row["text"] == nested

@@ -57,3 +57,20 @@ def test_previous_values_match_lag(spark, skewed, partitions):
     w = Window.partitionBy("g").orderBy("t", "id")
     want = skewed.select("*", F.lag("v").over(w).alias("prev_v"), F.lag("id").over(w).alias("prev_id"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+@pytest.mark.parametrize("columns", [["id", "n"], ["id", "t", "n", "s"]])
+def test_prefix_sums_do_not_depend_on_the_plan(spark, data_dir, columns):
+    """Enough rows for sampled slice bounds, with any choice of columns, and exchanges not reused."""
+    rows = spark.read.parquet(f"{data_dir}/sf0.1/analytics_data.parquet").select(
+        F.col("user_id").alias("g"), F.col("timestamp").alias("t"), "id", "engagement", "location"
+    )
+    sums = {"n": F.lit(1).cast("bigint"), "s": F.col("engagement").cast("bigint")}
+    w = Window.partitionBy("g").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = rows.select("id", "t", F.count("*").over(w).alias("n"), F.sum("engagement").over(w).alias("s")).select(*columns)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = prefix_sums(rows, ["g"], ["t", "id"], sums).select(*columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -126,3 +126,18 @@ def test_jdbc_reads_in_parallel_by_predicates(spark, scratch):
     df = split.read(RAW.table)
     assert df.rdd.getNumPartitions() == 2
     assert sorted(r.id_str for r in df.collect()) == ["1", "2", "3", "4"]
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_append_keeps_rows_that_plain_spark_wrote(spark, scratch, single_file):
+    import glob
+    import shutil
+
+    folder = f"{scratch}/{'other' if single_file else RAW.table + '.parquet'}"
+    _raw(spark, ["1", "2"]).coalesce(1).write.parquet(folder)
+    if single_file:
+        shutil.copy(glob.glob(f"{folder}/part-*")[0], f"{scratch}/{RAW.table}.parquet")
+    store = ParquetStore(spark, scratch, TABLE_SCHEMAS)
+    store.append(_raw(spark, ["3"]), RAW.table, batch_id=0)
+    store.append(_raw(spark, ["3", "4"]), RAW.table, batch_id=0)
+    assert sorted(r.id_str for r in store.read(RAW.table).collect()) == ["1", "2", "3", "4"]
