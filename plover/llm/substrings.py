@@ -9,7 +9,7 @@ estimate is two or more go on to the exact grouping, so none that repeats is los
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +60,11 @@ def cells(values: np.ndarray, bits: int) -> np.ndarray:
     return (mix(values + rows * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)) + (rows << np.uint64(bits))
 
 
-def repeated_cells(docs: DataFrame, text_col: str, window: int) -> tuple[Broadcast, int]:
-    """The merged sketch with a bit for each cell that counts two or more, and the bits of a cell's number."""
+def repeated_cells(docs: DataFrame, text_col: str, window: int, units: Callable = word_hashes) -> tuple[Broadcast, int]:
+    """The merged sketch with a bit for each cell that counts two or more, and the bits of a cell's number.
+
+    units makes bytes and row starts the hashes that windows consist of, and where each row's begin.
+    """
     bits = sketch_bits(docs, text_col)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,8 +79,7 @@ def repeated_cells(docs: DataFrame, text_col: str, window: int) -> tuple[Broadca
 
         for batch in batches:
             for _, _, data, offsets in groups(batch.column(0)):
-                hashes, first = word_hashes(data, offsets)
-                held.append(chosen_runs(hashes, first, window))
+                held.append(chosen_runs(*units(data, offsets), window))
                 if sum(map(len, held)) > 1 << 21:
                     yield sketch()
         if held:
