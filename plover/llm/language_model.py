@@ -72,7 +72,7 @@ def _threshold(counts: DataFrame, most: int) -> int:
     """The least count for which at most `most` grams have it or more."""
     level = F.floor(F.log2("n") * 16).cast("int")
     sizes = sorted(((r["level"], r["count"]) for r in counts.groupBy(level.alias("level")).count().collect()), reverse=True)
-    total, least = 0, 2.0**63
+    total, least = 0, 2.0**62
     for at, n in sizes:  # some hundred levels at most
         if (total := total + n) > most:
             break
