@@ -89,7 +89,15 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_i
                 return
             coded = pc.dictionary_encode(table.column("piece").combine_chunks())
             which, pieces = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-            found = repeated_starts(pieces, np.bincount(which), length)
+            counts, shard_of = np.bincount(which), np.empty(len(pieces), np.int64)
+            shard_of[which] = table.column("shard").to_numpy()
+            _, shard, n_pieces = np.unique(shard_of, return_inverse=True, return_counts=True)
+            # Copies of a piece repeat all its windows; if no other piece is in their shard, none needs to meet them.
+            sorted_ones = np.flatnonzero((counts == 1) | (n_pieces[shard] > 1))
+            found = [np.ones(len(p) - length + 1, bool) for p in pieces]
+            if len(sorted_ones):
+                for k, own in zip(sorted_ones, repeated_starts([pieces[k] for k in sorted_ones], counts[sorted_ones], length)):
+                    found[k] = own
             spans = []
             for own in found:
                 edges = np.flatnonzero(np.diff(own.astype(np.int8), prepend=0, append=0))
