@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 
 #: New words after which a worker forgets those that it hasn't met since the last time.
-MOST_WORDS = 250_000
+MOST_WORDS = 500_000
 #: Stands between words that are encoded together.
 MARK = "\x01"
+#: A word of letters that normalizing leaves as they are, but for their case, and the punctuation after it.
+LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def read_vocabulary(path: str) -> str:
@@ -42,6 +46,7 @@ class Encoder:
         one = [self._ids([x])[0] for x in ("re", "-made,", "re \n\t -made, ")]
         self.by_words = one[0] + one[1] == one[2]
         self.folds = self._ids(["Re"]) == one[:1]
+        self.direct = self._without_splitting(vocabulary) if self.by_words and self.folds else None
 
     @classmethod
     def shared(cls, vocabulary: str, end_id: int) -> "Encoder":
@@ -51,24 +56,49 @@ class Encoder:
             cls._last = (key, cls(vocabulary, end_id))
         return cls._last[1]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _without_splitting(self, vocabulary: str):
+        """The same tokenizer without the steps that don't change lower-case words of letters; None if they do."""
+        from tokenizers import Tokenizer
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words; most are encoded as one text, which takes less time than one by one."""
-        new, forms = [], []
+        config = json.loads(vocabulary)
+        steps = config["pre_tokenizer"] or {}
+        config["normalizer"] = None
+        config["pre_tokenizer"] = steps | {"pretokenizers": [s for s in steps.get("pretokenizers", []) if s["type"] != "Split"]}
+        if steps.get("type") != "Sequence":
+            return None
+        direct = Tokenizer.from_str(json.dumps(config))
+        letters = [chr(c) for c in range(0x61, 0x100) if LETTERS.fullmatch(chr(c)) and chr(c).islower()]
+        words = ["".join(letters[k::7]) for k in range(7)]
+        base = self._ids(words, direct)
+        same = base == self._ids(words) == self._ids([w.upper().replace("SS", "ß").replace("Ÿ", "ÿ") for w in words])
+        apart = [ids + self._ids(["'!?"])[0] for ids in base] == self._ids([f"{w}'!?" for w in words])
+        return direct if same and apart else None
+
+    def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words.
+
+        Words of letters go to the tokenizer without its first steps, which take half of the time. The others are
+        encoded as one text, which takes less time than one by one.
+        """
+        new, plain, forms = set(), set(), []
         for word in words:
             if (ids := self.older.get(word)) is not None:
                 self.known[word] = ids
-                continue
-            base = word.lower() if self.folds and word.isascii() else word
-            # After a letter, a last stop or comma is a token run of its own.
-            tail = base[-1] if base[-1] in ".," and base[-2:-1].isalpha() else ""
-            base = base[: len(base) - len(tail)]
-            if base != word:
-                forms.append((word, base, tail))
-            new.append(base)
-        new = [w for w in {*new, ".", ","} if w not in self.known]
+            elif self.direct and (parts := LETTERS.fullmatch(word)):
+                base, tail = parts[1].lower(), parts[2]
+                plain.add(base)
+                if base != word:
+                    new.add(tail)
+                    forms.append((word, base, tail))
+            else:
+                new.add(word)
+        plain = [w for w in plain if w not in self.known]
+        self.known.update(zip(plain, self._ids(plain, self.direct)))
+        new = [w for w in new if w not in self.known]
         alone = new if len(self.mark) != 4 else [w for w in new if MARK in w]
         self.known.update(zip(alone, self._ids(alone)))
         together = [w for w in new if w not in self.known]
@@ -89,8 +119,14 @@ class Encoder:
             if len(self.known) > MOST_WORDS:
                 self.known, self.older = {"": b""}, self.known
             words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in some]
-            self._learn(list(set().union(*words).difference(self.known)))
-            yield from (b"".join(map(self.known.__getitem__, w)) + self.end for w in words)
+            each = list(chain.from_iterable(words))
+            ids = list(map(self.known.get, each))
+            new = [k for k, found in enumerate(ids) if found is None]
+            self._learn({each[k] for k in new})
+            for k in new:
+                ids[k] = self.known[each[k]]
+            parts = iter(ids)
+            yield from (b"".join(islice(parts, len(w))) + self.end for w in words)
 
 
 def bits_needed(vocabulary: str) -> int:
