@@ -77,21 +77,19 @@ def partition_by_event_date(df: DataFrame, time_column: str) -> DataFrame:
     return df.withColumn("event_time", event_time(time_column)).withColumn("event_date", utc_date("event_time"))
 
 
-def partition_store_by_date(source: TableStore, target_root: str, writers_per_date: int = 8) -> DataFrame:
+def partition_store_by_date(source: TableStore, target_root: str) -> DataFrame:
     """Rewrite each base table under ``target_root`` partitioned by UTC event date.
 
     Returns rows per ``event_date`` of raw_tweets, read back from the rewritten copy. Rows
-    are shuffled on (date, a hash of the row modulo ``writers_per_date``), so every date
-    folder gets at most that many files and a date holding a large share of the rows is
-    still written by several tasks.
+    are rebalanced on the date: Spark splits a large date among as many tasks as its size
+    asks for, and writes small ones together.
     """
     spark = None
     for shape in SHAPES:
         rows = stored_columns(source.read(shape.table), shape.table)
         dated = partition_by_event_date(rows, shape.time_column)
         spark = dated.sparkSession
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(writers_per_date))
-        dated.repartition("event_date", salt).write.mode("errorifexists").partitionBy("event_date").parquet(
+        dated.hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(
             f"{target_root}/{shape.table}"
         )
     raw = spark.read.parquet(f"{target_root}/{SHAPES[0].table}")

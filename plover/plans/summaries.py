@@ -7,6 +7,7 @@ its own batch. Reading folds the partials per key, so existing keys are updated,
 keys inserted and untouched keys kept, without recomputing the history. A replayed batch
 replaces its own partials, so its rows never count twice, and any split of the stream
 into batches folds to the same rows. :func:`compact` folds the partials into one piece.
+Partials have tables of their own, beside the finished summaries that the history job writes.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plover.schemas import ANALYTICS, HASHTAG_SUMMARY, LANGUAGE_SUMMARY, PROCESSED, USER_SUMMARY, Shape
 from plover.sources.messages import Transport
-from plover.sources.store import TableStore
+from plover.sources.store import BATCH_COLUMN, ParquetStore, TableStore, new_batch_label
 from plover.streaming.ingest import BatchIngest, await_all, start_ingest
 
 
@@ -36,6 +37,10 @@ class Summary:
     partial_aggs: tuple[tuple[str, str, str], ...]  # (partial column, kind, source column)
     finish: tuple[tuple[str, str], ...]  # (output column, expression over folded partials)
 
+    @property
+    def partial_table(self) -> str:
+        return f"{self.table}_partials"
+
     def partials(self, rows: DataFrame) -> DataFrame:
         aggs = []
         for name, kind, src in self.partial_aggs:
@@ -86,27 +91,42 @@ HASHTAG = Summary(
 
 def start_summary(store: TableStore, summary: Summary, history: DataFrame) -> None:
     """Create the summary from the stored history, unless it already exists."""
-    if not store.exists(summary.table):
-        store.append(summary.partials(history), summary.table)
+    if not store.exists(summary.partial_table):
+        store.append(summary.partials(history), summary.partial_table)
 
 
 def read_summary(store: TableStore, summary: Summary) -> DataFrame:
-    return summary.fold(store.read(summary.table).drop("batch_id"))
+    return summary.fold(store.read(summary.partial_table).drop("batch_id"))
+
 
+def compact(store: ParquetStore, summary: Summary) -> None:
+    """Fold the partials per key into a single set, replacing the table atomically.
 
-def compact(store: TableStore, summary: Summary) -> None:
-    """Fold the partials per key into a single set, replacing the table atomically."""
-    partials = store.read(summary.table).drop("batch_id")
-    folded = partials.groupBy(summary.key).agg(
+    The newest batch of the stream stays apart, as a restarted stream may replay it.
+    """
+    partials = store.read_batches(summary.partial_table)
+    newest = partials.agg(F.max(BATCH_COLUMN)).collect()[0][0]
+    kept = F.col(BATCH_COLUMN) == F.lit(newest if newest is not None and newest >= 0 else None).cast("bigint")
+    label = F.when(kept, F.col(BATCH_COLUMN)).otherwise(F.lit(new_batch_label())).alias(BATCH_COLUMN)
+    folded = partials.groupBy(summary.key, label).agg(
         *[F.sum(name).cast("bigint").alias(name) for name, _, _ in summary.partial_aggs]
     )
-    store.replace({summary.table: folded})
+    store.replace({summary.partial_table: folded})
 
 
 def merge_stream(
-    spark: SparkSession, transport: Transport, store: TableStore, summary: Summary, available_now: bool = True
+    spark: SparkSession,
+    transport: Transport,
+    store: TableStore,
+    summary: Summary,
+    available_now: bool = True,
+    others: tuple[Summary, ...] = (),
 ) -> DataFrame:
-    """Ingest the summary's topic and merge the accepted rows of every batch into the summary."""
-    handler = BatchIngest(store, summary.shape, reports={summary.table: summary.partials})
+    """Ingest the summary's topic and merge the accepted rows of every batch into the summary.
+
+    A table has one ingest stream, so ``others`` names further summaries of the same topic to merge into.
+    """
+    reports = {s.partial_table: s.partials for s in (summary, *others)}
+    handler = BatchIngest(store, summary.shape, reports=reports)
     await_all(spark, [start_ingest(spark, transport, store, summary.shape, available_now=available_now, handler=handler)])
     return read_summary(store, summary)

@@ -3,12 +3,15 @@
 A Parquet table lives in ``<root>/<name>.parquet``, which may be a single file or a folder.
 Appends go to one sub-folder per ingestion batch (``ingest_batch=<id>``), so a retried
 micro-batch overwrites exactly its own earlier attempt and nothing else. Replacing a table
-writes a new folder beside it and then flips a small pointer file, so readers see the old
-rows or the new rows and never a half-written table.
+writes a new folder beside it and then flips the store's one small pointer file, so readers
+see the old rows or the new rows of all tables replaced together, and never a half-written
+table.
 """
 
 from __future__ import annotations
 
+import json
+import threading
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "ingest_batch"
+# Streams of one job may replace tables of one store at the same time. Separate jobs may not.
+_POINTER_LOCK = threading.Lock()
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -73,14 +78,16 @@ class ParquetStore:
     root: str
     schemas: dict[str, T.StructType] = field(default_factory=dict)
 
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/_current/{name}"
+    @property
+    def _pointer(self) -> str:
+        return f"{self.root}/_current/tables.json"
+
+    def _replaced(self) -> dict[str, str]:
+        """Where each table that was ever replaced is now."""
+        return json.loads(_read_text(self.spark, self._pointer)) if path_exists(self.spark, self._pointer) else {}
 
     def location(self, name: str) -> str:
-        pointer = self._pointer(name)
-        if path_exists(self.spark, pointer):
-            return _read_text(self.spark, pointer).strip()
-        return f"{self.root}/{name}.parquet"
+        return self._replaced().get(name, f"{self.root}/{name}.parquet")
 
     def checkpoint_location(self, name: str, query: str) -> str:
         """Checkpoint folder of a stream that writes ``name``, kept with the store."""
@@ -174,8 +181,8 @@ class ParquetStore:
         """Replace several tables together.
 
         Every new table is written in full first (as concurrent Spark jobs, since they are
-        independent); only then are the pointers flipped. An error while computing or writing
-        any of them leaves every table as it was.
+        independent); only then does one rename make all of them visible. An error before it
+        leaves every table as it was. Rows that carry a batch label keep it.
         """
         from concurrent.futures import ThreadPoolExecutor
 
@@ -184,13 +191,17 @@ class ParquetStore:
         label = new_batch_label()
 
         def write(name: str) -> None:
-            tables[name].write.mode("errorifexists").parquet(f"{staged[name]}/{BATCH_COLUMN}={label}")
+            df = tables[name]
+            if BATCH_COLUMN not in df.columns:
+                df.write.mode("errorifexists").parquet(f"{staged[name]}/{BATCH_COLUMN}={label}")
+            else:
+                df.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staged[name])
 
         with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
             for done in [pool.submit(write, name) for name in tables]:
                 done.result()
-        for name, target in staged.items():
-            _write_text_atomically(self.spark, self._pointer(name), target)
+        with _POINTER_LOCK:
+            _write_text_atomically(self.spark, self._pointer, json.dumps(self._replaced() | staged))
 
     def storage(self, names: list[str]) -> DataFrame:
         """Rows and file bytes per table: ``table_name, table_rows, size_bytes``.

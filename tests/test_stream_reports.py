@@ -84,6 +84,39 @@ def test_merged_summary_equals_recomputed(spark, root, scratch, summary):
     assert_same_rows(summaries.read_summary(store, summary).collect(), want.collect())
 
 
+def test_replay_after_compaction_counts_once(spark, scratch):
+    """Two summaries follow one stream, beside the history job's summaries in the same store."""
+    from plover.operators import reports as rep
+    from plover.plans.history import history_summaries
+    from plover.schemas import ANALYTICS, BASE_TABLES
+    from test_ingest import MSG_SCHEMA, log_rows
+
+    def batch(*items):
+        # Made-up analytics messages for the test.
+        text = '{{"username": {}, "followers": {}, "engagement": 2, "language": "en"}}'
+        rows = [(f"analytics_{n}", text.format(name, n).encode(), 0, n) for n, name in items]
+        return spark.createDataFrame(log_rows("analytics", rows), MSG_SCHEMA)
+
+    store = ParquetStore(spark, scratch, dict(TABLE_SCHEMAS))
+    for table in BASE_TABLES:
+        store.create_if_absent(table, TABLE_SCHEMAS[table])
+    both = (summaries.USER, summaries.LANGUAGE)
+    for summary in both:
+        summaries.start_summary(store, summary, store.read(ANALYTICS.table))
+    handler = ingest.BatchIngest(store, ANALYTICS, reports={s.partial_table: s.partials for s in both})
+    handler(batch((1, '"a"'), (2, "null")), 0)
+    last = batch((3, '"a"'), (4, '"b"'))
+    handler(last, 1)
+    history_summaries(spark, store, store)
+    for summary in both:
+        summaries.compact(store, summary)
+    handler(last, 1)
+    rows = store.read(ANALYTICS.table)
+    assert rows.count() == 4
+    for summary, full in zip(both, (rep.user_stats, rep.language_stats)):
+        assert_same_rows(summaries.read_summary(store, summary).collect(), full(rows).collect())
+
+
 def test_sessions_split_at_exactly_the_gap(spark):
     def ts(minute):
         return f"Sun Feb 01 {minute // 60:02d}:{minute % 60:02d}:00 +0000 2026"
