@@ -264,6 +264,20 @@ class JdbcStore:
             raise ValueError("JdbcStore needs options['checkpointRoot'] for rejected rows")
         return f"{base}/_rejects/{name}"
 
+    def accepted_location(self, name: str) -> str:
+        """Where an ingest keeps each batch's accepted rows, as a database can't tell batches apart."""
+        base = self.options.get("checkpointRoot")
+        if not base:
+            raise ValueError("JdbcStore needs options['checkpointRoot'] for accepted rows")
+        return f"{base}/_accepted/{name}"
+
+    def append_missing(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Append the rows of a batch, labelled ``batch_id``, that an earlier attempt hasn't stored."""
+        if self.exists(name):
+            stored = self.read(name).where(F.col("batch_id") == F.lit(batch_id))
+            df = df.exceptAll(stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema]))
+        self.append(df, name, batch_id)
+
     def _conn(self) -> dict[str, str]:
         return {k: v for k, v in self.options.items() if k != "checkpointRoot"}
 

@@ -11,12 +11,14 @@ One streaming query per topic reads from the earliest offset and hands each micr
 
 Every write of batch ``n`` replaces batch ``n``'s own earlier attempt, and the stored-key
 check ignores batch ``n``, so a micro-batch that is replayed after a crash rebuilds the
-same rows and reports. Any error fails the batch (and the query), so it is replayed
+same rows and reports. A database can't replace a batch: there the accepted rows are first
+written to files, once per batch, and a replay adds what the tables lack. Any error fails the batch (and the query), so it is replayed
 instead of being lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,7 @@ from plover.operators import reports as rep
 from plover.operators.dedup import first_per_key, not_stored
 from plover.schemas import ANALYTICS, PROCESSED, RAW, SHAPES, Shape
 from plover.sources.messages import Transport
-from plover.sources.store import ParquetStore, TableStore
+from plover.sources.store import ParquetStore, TableStore, path_exists
 
 # Per-batch reports of each shape, by the table they are stored in.
 BATCH_REPORTS = {
@@ -148,7 +150,19 @@ class BatchIngest:
             decoded.unpersist()
 
     def _store(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        """Append the batch's new rows; returns them (recomputable) for the reports."""
+        """Append the batch's new rows; returns them for the reports."""
+        shape, store = self.shape, self.store
+        if isinstance(store, ParquetStore):
+            return self._accept(decoded, batch_id, lambda rows: store.append(rows, self.table, batch_id))
+        path = f"{store.accepted_location(self.table)}/batch_id={batch_id}"
+        if not path_exists(store.spark, f"{path}/_SUCCESS"):
+            self._accept(decoded, batch_id, lambda rows: rows.write.mode("overwrite").parquet(path))
+        rows = store.spark.read.parquet(path)
+        store.append(not_stored(rows, store.read(self.table), shape.dedup_key), self.table, batch_id)
+        return rows
+
+    def _accept(self, decoded: DataFrame, batch_id: int, write: Callable[[DataFrame], None]) -> DataFrame:
+        """Find the batch's rows whose keys aren't stored yet, and write them."""
         shape, store = self.shape, self.store
         # The batch's message count bounds its key count, so it decides the broadcast; the
         # least and greatest valid key bound the part of the stored keys worth reading.
@@ -165,7 +179,7 @@ class BatchIngest:
             fresh = fresh.persist()
         try:
             rows = self._table_rows(fresh, batch_id)
-            store.append(rows, self.table, batch_id)
+            write(rows)
         finally:
             if numbered:
                 fresh.unpersist()
@@ -187,7 +201,9 @@ class BatchIngest:
     def _write_reports(self, fresh: DataFrame, batch_id: int) -> None:
         target = self.report_store or self.store
         for name, report in self.reports.items():
-            target.append(report(fresh).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"), name, batch_id)
+            rows = report(fresh).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+            write = target.append if isinstance(target, ParquetStore) else target.append_missing
+            write(rows, name, batch_id)
 
 
 def start_ingest(
@@ -263,8 +279,6 @@ def run_ingest(
 
 
 def _count_rejects(spark: SparkSession, store: TableStore, shape: Shape) -> int:
-    from plover.sources.store import path_exists
-
     path = store.rejects_location(shape.table)
     if not path_exists(spark, path):
         return 0

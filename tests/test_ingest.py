@@ -10,9 +10,9 @@ import pytest
 from test_decode import python_decode, python_reason
 
 from plover.plans.catalog import TABLE_SCHEMAS
-from plover.schemas import ANALYTICS, RAW
+from plover.schemas import ANALYTICS, PROCESSED, RAW
 from plover.sources.messages import FileTransport
-from plover.sources.store import ParquetStore
+from plover.sources.store import JdbcStore, ParquetStore
 from plover.streaming import ingest
 
 T0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
@@ -144,3 +144,25 @@ def test_run_ingest_counts(spark, scratch):
     assert got == {"raw_tweets": (0, 1, 1, 1), "processed_tweets": (0, 1, 0, 1), "analytics_data": (0, 1, 1, 1)}
     again = {r.table_name: tuple(r)[1:] for r in ingest.run_ingest(spark, log, store).collect()}
     assert again == {"raw_tweets": (1, 0, 0, 1), "processed_tweets": (1, 0, 0, 1), "analytics_data": (1, 0, 0, 1)}
+
+
+def test_database_gets_the_same_reports_and_replays_once(spark, scratch):
+    """An embedded, in-process Derby database holds what Parquet does, also after a replay."""
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{scratch}/derby.log")
+    options = {"url": f"jdbc:derby:{scratch}/db;create=true", "driver": "org.apache.derby.jdbc.EmbeddedDriver", "checkpointRoot": f"{scratch}/ck"}
+    # Derby compares no CLOBs, which strings are by default.
+    database = JdbcStore(spark, options, dict(TABLE_SCHEMAS), column_types={PROCESSED.table: "tweet_id VARCHAR(20)"})
+    files = ParquetStore(spark, f"{scratch}/store", dict(TABLE_SCHEMAS))
+    # Made-up posts for the test.
+    posts = [json.dumps({"tweet_id": str(i), "user": f"u{i % 2}", "hashtags": "#t", "retweets": i, "likes": 1}).encode() for i in range(5)]
+    rows = log_rows("processed_tweets", [(f"proc_{i}", post, 0, i) for i, post in enumerate(posts)])
+    batches = [spark.createDataFrame(part, MSG_SCHEMA) for part in (rows[:3], rows[2:])]
+    for store in (database, files):
+        store.create_if_absent(PROCESSED.table, PROCESSED.table_schema)
+        handler = ingest.BatchIngest(store, PROCESSED)
+        for batch_id in (0, 1, 1):
+            handler(batches[batch_id], batch_id)
+    for table in (PROCESSED.table, *ingest.BATCH_REPORTS[PROCESSED.name]):
+        columns = files.read(table).columns
+        stored = [sorted(map(repr, map(tuple, s.read(table).select(*columns).collect()))) for s in (database, files)]
+        assert stored[0] and stored[0] == stored[1], table
