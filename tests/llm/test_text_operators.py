@@ -224,3 +224,20 @@ def test_pipeline_keeps_columns_and_takes_effect(spark, docs, texts, scratch):
 def test_digest_is_of_whole_texts(docs):
     rows = substrings.without_repeats(docs, 10_000).select(F.col("row.text").alias("text"), F.sha2(F.col("kept_text").cast("binary"), 256).alias("d")).collect()
     assert all(r.d == hashlib.sha256(b" ".join((r.text or "").encode().split())).hexdigest() for r in rows)
+
+
+def test_words_encoded_apart_give_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    from plover.llm.tokens import Encoder, read_vocabulary
+
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    # Odd texts made up for the test: other cases of letters, marks that combine, special tokens, runs of punctuation.
+    odd = [
+        None, "", "  ", "it's 'S don'T we'LL'", "İstanbul ŸÿSS ß ẞ", "é áb Á. é!", "\x01 a\x01b", "x" * 5000, "ﬁ K Å ſ", "#a# a##b c''d",
+        "tabs\tand no-break spaces\r\nlines", "a<|endoftext|>b <|endoftext|>", "Σας ΟΔΟΣ", "ab12cd 3.14,", "Made, made. MADE?! É'S",
+    ]
+    want = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4").tobytes() for t in odd]
+    encoder = Encoder(read_vocabulary(VOCABULARY), 1)
+    assert list(encoder.encode(iter(odd))) == want
+    assert list(encoder.encode(iter(odd))) == want
