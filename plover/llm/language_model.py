@@ -1,9 +1,10 @@
 """Scores of texts by a word-pair model whose counts stand in a log-frequency Bloom filter.
 
-A count is rounded down to a level of a logarithmic scale, and its word or word pair is put into
-the filter once for each level up to that. Probing level after level until one is missing gives
-the count back; the filter may make it larger by chance, never smaller. Word pairs share out the
-probability of frequent words by the word before; all other words have their own frequency.
+The count of a word pair is rounded down to a level of a logarithmic scale, and the pair is put
+into the filter once for each level up to that. Probing level after level until one is missing
+gives the count back; the filter may make it larger by chance, never smaller. The filter is a
+table of segments by hash, each as large as its pairs need, and a text's pairs are looked up
+where their segment is. Words have exact counts.
 """
 
 from __future__ import annotations
@@ -15,24 +16,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plover.llm.bitmaps import SEGMENT_BITS, SEGMENTS, by_segment, is_set, merged
+from plover.llm.bitmaps import is_set
 from plover.llm.rows import read_table, text_part
 from plover.llm.texts import groups, mix, word_hashes
 from plover.llm.toxicity import LOWER, held_out
 
 END = np.uint64(0xE17D)
-#: Words whose pairs are counted at most, the most frequent ones.
-FREQUENT = 1 << 16
-#: Words whose exact counts are broadcast at most; the others' are joined.
+#: Words, and pairs, whose counts are broadcast at most; the others' are looked up in their segments.
 COMMON = 1 << 19
+#: Words of the training texts for each segment.
+SEGMENT_WORDS = 1 << 22
 STEPS = 2  # levels for each doubling of a count
 PROBES = 3
-FILTER_BITS = 10  # for each level of each word or pair
-#: The largest filter, in cells. Beyond it more counts come out too large.
-MOST_CELLS = 1 << 29
+FILTER_BITS = 10  # for each level of each pair
 #: How many pairs seen it takes to trust a word's own pairs as much as the overall frequencies.
 PRIOR = 30.0
 CHUNK = 4 << 20
+#: Words whose pairs travel together to their segments.
+LOOKED_UP = 1 << 20
+HIGH = np.uint64(0xFFFFFFFF << 32)
+#: The half of a hash that a segment's filter goes by; the other half has led to the segment.
+LOW = ~HIGH
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,13 +45,23 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hashes, first[1:], END), first + np.arange(len(first))
 
 
-def pairs(own: np.ndarray) -> np.ndarray:
-    """A hash for each token but the first, with the one before it."""
-    return mix(own[:-1] * np.uint64(3) + own[1:])
+def pairs(own: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """A hash for each token with the one before it; an end stands before each row's first one.
 
+    The upper half, which decides the segment, is that of the token itself unless it is common. So a segment has all
+    that is known of its uncommon words, and no common word fills one.
+    """
+    both = mix(np.roll(own, 1) * np.uint64(3) + own)
+    return np.where(common, both, (own & HIGH) | (both & LOW))
+
+
+def segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
+    """Rises with the hash."""
+    return ((grams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
 
-def _counted(rows: DataFrame, choose) -> DataFrame:
-    """(gram, count) over all texts of what choose(tokens, row starts) returns."""
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """(gram, count) of all words and ends in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -59,7 +73,7 @@ def _counted(rows: DataFrame, choose) -> DataFrame:
 
         for batch in batches:
             for _, _, data, offsets in groups(batch.column("text")):
-                held.append(choose(*tokens(data, offsets)))
+                held.append(tokens(data, offsets)[0])
                 if sum(map(len, held)) > CHUNK:
                     yield done()
         if held:
@@ -86,25 +100,18 @@ def _spots(grams: np.ndarray, level: int, cells: int) -> np.ndarray:
     return mix(grams ^ seeds) & np.uint64(cells - 1)
 
 
-def build_filter(counts: DataFrame) -> np.ndarray:
-    """The filter for all (gram, n) rows."""
-    levels = F.floor(F.log2("n") * STEPS) + 1
-    total = counts.agg(F.sum(levels)).first()[0] or 1
-    cells = int(np.clip(1 << int(total * FILTER_BITS - 1).bit_length(), 1 << SEGMENT_BITS, MOST_CELLS))
+def build_filter(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The filter for so many of each gram, a bit for each cell."""
+    top = np.floor(np.log2(counts) * STEPS).astype(int) + 1
+    cells = np.zeros(1 << max(3, int(top.sum() * FILTER_BITS - 1).bit_length()), bool)
+    for k in range(1, top.max(initial=0) + 1):
+        cells[_spots(grams[top >= k], k, len(cells))] = True
+    return np.packbits(cells)
 
-    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            grams = batch.column("gram").to_numpy().view(np.uint64)
-            top = np.floor(np.log2(batch.column("n").to_numpy()) * STEPS).astype(int) + 1
-            held += [_spots(grams[top >= k], k, cells).ravel() for k in range(1, top.max(initial=0) + 1)]
-            if sum(map(len, held)) > CHUNK:
-                yield by_segment(np.unique(np.concatenate(held)))
-                held.clear()
-        if held:
-            yield by_segment(np.unique(np.concatenate(held)))
 
-    return merged(counts.select("gram", "n").mapInArrow(put, SEGMENTS), cells, 1)
+def as_stored(counts: np.ndarray) -> np.ndarray:
+    """Counts rounded as the filter has them."""
+    return np.ceil(2 ** (np.floor(np.log2(np.maximum(counts, 1)) * STEPS) / STEPS)) * (counts > 0)
 
 
 def stored_counts(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -132,76 +139,197 @@ def _sorted(rows: DataFrame) -> tuple[np.ndarray, ...]:
     return keys[order], *(table.iloc[:, k].to_numpy(np.int64)[order] for k in range(1, table.shape[1]))
 
 
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
+    """The segment and the columns of each row; those of a segment follow each other."""
+    for batch in batches:
+        for k, segment in enumerate(batch.column("segment").to_pylist()):
+            yield segment, {name: batch.column(name)[k] for name in batch.schema.names}
+
+
+def _array(value: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), kind) if value.is_valid else np.zeros(0, kind)
+
+
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram once, in order, with the sum of its counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    at = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
+    return grams[at], np.add.reduceat(counts[order], at) if len(at) else counts
+
+
+def pair_segments(learnt: DataFrame, common, segments: int, least: float) -> DataFrame:
+    """(segment, bits, words, word_counts, pairs, pair_counts): the filter of all word pairs, the exact counts of
+    uncommon words, and the pairs seen `least` times or more."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def done() -> pa.RecordBatch:
+            columns = []
+            for side in zip(*held):
+                grams, n = np.unique(np.concatenate(side), return_counts=True)
+                edges = np.searchsorted(segment_of(grams, segments), np.arange(segments + 1))
+                for own in (grams, n.astype(np.uint32)):
+                    columns.append(pa.array([own[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()))
+            held.clear()
+            return pa.record_batch([pa.array(np.arange(segments, dtype=np.int32)), *columns], ["segment", "pairs", "pair_counts", "words", "word_counts"])
+
+        for batch in batches:
+            for _, _, data, offsets in groups(batch.column("text")):
+                own, _ = tokens(data, offsets)
+                known = look_up(*common.value, own) > 0
+                held.append((pairs(own, known), own[~known]))
+                if sum(len(x) for x, _ in held) > CHUNK:
+                    yield done()
+        if held:
+            yield done()
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+
+        def done() -> pa.RecordBatch:
+            (both, n), (words, n_words) = (
+                _summed(np.concatenate([_array(r[k], np.uint64) for r in held]), np.concatenate([_array(r[c], np.uint32) for r in held]).astype(np.int64))
+                for k, c in (("pairs", "pair_counts"), ("words", "word_counts"))
+            )
+            often = n >= least
+            parts = (build_filter(both & LOW, n), words, n_words, both[often], n[often])
+            held.clear()
+            return pa.record_batch([pa.array([now], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in parts)], ["segment", "bits", "words", "word_counts", "pairs", "pair_counts"])
+
+        for segment, row in _segments(batches):
+            if held and segment != now:
+                yield done()
+            now = segment
+            held.append(row)
+        if held:
+            yield done()
+
+    parts = learnt.mapInArrow(count, "segment int, pairs binary, pair_counts binary, words binary, word_counts binary")
+    built = "segment int, bits binary, words binary, word_counts binary, pairs binary, pair_counts binary"
+    return parts.repartition("segment").sortWithinPartitions("segment").mapInArrow(build, built)
+
+
 def scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, part, n_tokens, n_known, train_tokens, base_score, score) of each row of docs, learnt from training.
 
     Scores are log10 probabilities of all words and the end: base_score by exact add-one frequencies of single words,
-    score by the filter's counts. Null and empty texts have the end alone. Rows equal in id and text are one document.
+    score by the word before, with the filter's counts. Null and empty texts have the end alone. Rows equal in id and
+    text are one document.
     """
     spark = docs.sparkSession
     learnt = training.select(F.col(text_col).alias("text"))
-    counts = _counted(learnt, lambda own, first: own).checkpoint()
+    counts = _counted(learnt).checkpoint()
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    least_common, least_frequent = _threshold(counts, COMMON), _threshold(counts, FREQUENT)
-    frequent = spark.sparkContext.broadcast(_sorted(counts.where(F.col("n") >= least_frequent).select("gram", "n")))
-
-    def frequent_pairs(own: np.ndarray, first: np.ndarray) -> np.ndarray:
-        both = look_up(*frequent.value, own) > 0
-        both = both[1:] & both[:-1]
-        both[first[1:-1] - 1] = False
-        return pairs(own)[both]
-
-    seen = _counted(learnt, frequent_pairs).where("n > 1").checkpoint()
-    bitmap = build_filter(counts.select("gram", "n").unionByName(seen))
-    common = _sorted(counts.where(F.col("n") >= least_common).select("gram", "n"))
-    mass = float(frequent.value[1].sum()) / max(total, 1)
-    sent, base = spark.sparkContext.broadcast((common, bitmap)), float(total + distinct + 1)
+    segments, base = total // SEGMENT_WORDS + 1, float(total + distinct + 1)
+    is_common = (F.col("n") >= _threshold(counts, COMMON)) | (F.col("gram") == int(END))
+    common = spark.sparkContext.broadcast(_sorted(counts.where(is_common).select("gram", "n")))
+    # No more than COMMON pairs can have so large a share of all.
+    table = pair_segments(learnt, common, segments, max(total / COMMON, 2)).checkpoint()
+    often = [(np.frombuffer(r.pairs, np.uint64), np.frombuffer(r.pair_counts, np.int64)) for r in table.select("pairs", "pair_counts").collect()]
+    often = _summed(*(np.concatenate(x) for x in zip(*often))) if often else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    frequent = spark.sparkContext.broadcast((often[0], as_stored(often[1])))
     rows = docs.select(F.col(id_col).alias("doc_id"), text_part(F.col(text_col)).alias("part"), F.col(text_col).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    sums = ["n_tokens", "n_known", "base_score", "score"]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of several documents each: what is known of them here, and the pairs to look up in a segment.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document, and one for each of its words whose exact count isn't here."""
-        common, bitmap = sent.value
+        A pair comes with the frequency of its second word, or with that word's hash if it is uncommon.
+        """
         for batch in batches:
-            for begin, _, data, offsets in groups(batch.column("text")):
+            held: list[tuple[np.ndarray, ...]] = []
+
+            def done() -> pa.RecordBatch:
+                doc, grams, words, shares = (np.concatenate(x) for x in zip(*held))
+                held.clear()
+                # Uncommon words follow the common ones of their segment.
+                place = (segment_of(grams, segments) * np.uint64(2) + (words != 0)).astype(np.min_scalar_type(2 * segments))
+                order = np.argsort(place, kind="stable")
+                place, doc, grams, words, shares = (x[order] for x in (place, doc, grams, words, shares))
+                new_place = np.concatenate([[True], place[1:] != place[:-1]])[: len(place)]
+                starts = np.flatnonzero(new_place | np.concatenate([[True], doc[1:] != doc[:-1]])[: len(place)])
+                edges = np.append(np.flatnonzero(new_place), len(place))
+                lists = pa.array(np.append(np.searchsorted(starts, edges[:-1]), len(starts)).astype(np.int32))
+                lengths, at = np.diff(np.append(starts, len(place))).astype(np.int32), pa.array(doc[starts])
+                inside = lists.to_numpy()
+                spans = list(zip(edges[:-1].tolist(), edges[1:].tolist()))
+                uncommon = place[edges[:-1]] % 2 == 1
+                return pa.record_batch(
+                    [
+                        pa.array((place[edges[:-1]] // 2).astype(np.int32)), pa.array(1 + uncommon.astype(np.int32)),
+                        *(pa.ListArray.from_arrays(lists, batch.column(c).take(at)) for c in ("doc_id", "part")),
+                        pa.array([lengths[a:b].tobytes() for a, b in zip(inside[:-1], inside[1:])], pa.binary()),
+                        pa.array([grams[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
+                        pa.array([(words if rare else shares)[a:b].tobytes() for (a, b), rare in zip(spans, uncommon)], pa.binary()),
+                    ],
+                    names,
+                )
+
+            for begin, end, data, offsets in groups(batch.column("text")):
                 own, first = tokens(data, offsets)
-                n_docs, row = len(first) - 1, np.repeat(np.arange(len(first) - 1), np.diff(first))
+                n_docs, row = end - begin, np.repeat(np.arange(end - begin), np.diff(first))
                 words, at = np.unique(own, return_inverse=True)
-                exact, is_frequent = look_up(*common, words), look_up(*frequent.value, words) > 0
-                single = ((stored_counts(bitmap, words) + 1) / base)[at]
-                logs = np.log10(single)
-                after = np.flatnonzero((row[1:] == row[:-1]) & is_frequent[at[1:]] & is_frequent[at[:-1]]) + 1
-                both, which = np.unique(pairs(own)[after - 1], return_inverse=True)
-                context = look_up(*frequent.value, own[after - 1])
-                seen = np.minimum(stored_counts(bitmap, both)[which], context)
-                logs[after] = np.log10((mass * seen + PRIOR * single[after]) / (mass * context + PRIOR))
-                known = exact[at] > 0
-                of_known = np.where(known, np.log10((exact[at] + 1) / base), 0)
-                sums = [np.bincount(row, w, n_docs) for w in (known, of_known, logs)]
-                rare = np.flatnonzero(~known)
-                docs_of = pa.array(np.concatenate([np.arange(n_docs), row[rare]]) + begin)
-                pad = np.zeros(len(rare))
+                exact = look_up(*common.value, words)
+                known, share = (exact > 0)[at], (exact + 1) / base
+                both = pairs(own, known)
+                seen = look_up(*frequent.value, both) * known
+                here = seen > 0
+                # Each word stands once before another one, the end before the first.
+                logs = np.where(known, -np.log10(exact + PRIOR)[at], 0)
+                logs[here] += np.log10(seen[here] + PRIOR * share[at[here]])
+                of_docs = [np.diff(first), *(np.bincount(row, w, n_docs) for w in (known, np.where(known, np.log10(share)[at], 0), logs))]
                 yield pa.record_batch(
                     [
-                        batch.column("doc_id").take(docs_of), batch.column("part").take(docs_of),
-                        # The documents' own rows go to any task; their number of words is 0.
-                        np.concatenate([mix(np.arange(n_docs, dtype=np.uint64) + own[first[:-1]]), own[rare]]).view(np.int64),
-                        np.concatenate([np.zeros(n_docs, np.int32), np.ones(len(rare), np.int32)]),
-                        np.concatenate([np.diff(first), np.zeros(len(rare), np.int64)]),
-                        np.concatenate([sums[0], pad]).astype(np.int64), np.concatenate([sums[1], pad]), np.concatenate([sums[2], pad]),
+                        pa.array([int(segment_of(mix(own[:1] + np.uint64(len(own))), segments)[0])], pa.int32()), pa.array([3], pa.int32()),
+                        *(pa.ListArray.from_arrays(pa.array([0, n_docs], pa.int32()), batch.column(c).slice(begin, n_docs)) for c in ("doc_id", "part")),
+                        pa.array([None], pa.binary()), pa.array([np.stack(of_docs).astype(np.float64).tobytes()], pa.binary()), pa.array([None], pa.binary()),
                     ],
-                    ["doc_id", "part", "gram", "words", "n_tokens", "n_known", "base_score", "score"],
+                    names,
                 )
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    scored = rows.mapInArrow(score, f"doc_id {kind}, part int, gram long, words int, n_tokens long, n_known long, base_score double, score double")
-    rest = counts.where(F.col("n") < least_common).select("gram", "n")
-    joined = scored.join(rest, "gram", "left")
-    exact = F.when(F.col("words") > 0, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(base))).otherwise(F.lit(0.0))
-    return joined.groupBy("doc_id", "part").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when((F.col("words") > 0) & F.col("n").isNotNull(), 1).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum(F.col("base_score") + exact).alias("base_score"), F.sum("score").alias("score"),
+                left = ~here
+                held.append((row[left] + begin, both[left], np.where(known, np.uint64(0), own)[left], share[at[left]].astype(np.float32)))
+                if sum(len(x[0]) for x in held) > LOOKED_UP:
+                    yield done()
+            if sum(len(x[0]) for x in held):
+                yield done()
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by segment, its part of the table first."""
+        now, bits, exact = None, np.zeros(1, np.uint8), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        for segment, row in _segments(batches):
+            if segment != now:
+                now, bits, exact = segment, np.zeros(1, np.uint8), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            step, grams = row["step"].as_py(), row["grams"]
+            if step == 0:
+                bits, exact = _array(grams, np.uint8), (_array(row["words"], np.uint64), _array(row["sizes"], np.int64))
+                continue
+            ids, parts = row["doc_id"].values, row["part"].values
+            if step == 3:
+                found = _array(grams, np.float64).reshape(4, -1)
+            else:
+                sizes, seen = _array(row["sizes"], np.int32), stored_counts(bits, _array(grams, np.uint32).astype(np.uint64))
+                starts, zero = np.cumsum(sizes) - sizes, np.zeros(len(sizes))
+                if step == 1:
+                    found = [zero, zero, zero, np.add.reduceat(np.log10(seen + PRIOR * _array(row["words"], np.float32)), starts)]
+                else:
+                    n = look_up(*exact, _array(row["words"], np.uint64))
+                    share = (n + 1) / base
+                    logs = np.log10(seen + PRIOR * share) - np.log10(n + PRIOR)
+                    found = [zero, *(np.add.reduceat(x, starts) for x in ((n > 0).astype(float), np.log10(share), logs))]
+            yield pa.record_batch([ids, parts, *(pa.array(x).cast(t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.float64(), pa.float64())))], ["doc_id", "part", *sums])
+
+    names = ["segment", "step", "doc_id", "part", "sizes", "grams", "words"]
+    asked = rows.mapInArrow(ask, f"segment int, step int, doc_id array<{kind}>, part array<int>, sizes binary, grams binary, words binary")
+    known = table.select(
+        "segment", F.lit(0).alias("step"), F.lit(None).cast(f"array<{kind}>").alias("doc_id"), F.lit(None).cast("array<int>").alias("part"),
+        F.col("word_counts").alias("sizes"), F.col("bits").alias("grams"), "words",
     )
+    answered = known.union(asked).repartition("segment").sortWithinPartitions("segment", "step").mapInArrow(answer, f"doc_id {kind}, part int, n_tokens long, n_known long, base_score double, score double")
+    found = answered.groupBy("doc_id", "part").agg(*(F.sum(c).alias(c) for c in sums))
+    return found.select("doc_id", "part", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def language_scores(spark, folder: str) -> DataFrame:

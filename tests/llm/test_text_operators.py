@@ -165,6 +165,24 @@ def test_language_scores(docs, texts):
         assert got[i].score < 0
 
 
+@pytest.mark.parametrize("common, segment_words", [(1 << 19, 1 << 22), (30, 500)])
+def test_scores_count_every_word_pair(docs, texts, monkeypatch, common, segment_words):
+    """Pairs of rare words and pairs seen once too, however many segments the counts fill."""
+    monkeypatch.setattr(language_model, "COMMON", common)
+    monkeypatch.setattr(language_model, "SEGMENT_WORDS", segment_words)
+    every = [[None, *(t or "").encode().lower().split(), None] for _, t in texts]
+    words, both = Counter(w for own in every for w in own[1:]), Counter(p for own in every for p in zip(own, own[1:]))
+    base, prior = sum(words.values()) + len(words) + 1, language_model.PRIOR
+    stored = lambda n: np.ceil(2 ** (np.floor(2 * np.log2(n)) / 2))
+    got, near = {r.doc_id: r for r in language_model.scores(docs, docs).collect()}, []
+    for i, text in unique(texts).items():
+        own = [None, *text.encode().lower().split(), None]
+        want = sum(np.log10((stored(both[a, b]) + prior * (words[b] + 1) / base) / (words[a] + prior)) for a, b in zip(own, own[1:]))
+        assert got[i].score >= want - 1e-4 * len(own)  # the filter may count too many by chance, never too few
+        near.append(got[i].score - want < 0.02 * len(own))
+    assert np.mean(near) > 0.9
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
