@@ -216,6 +216,24 @@ def test_licences(spark, docs):
     assert not any(v for k, v in got.items() if k not in (900, 901))
 
 
+def test_licences_by_text_header_tag_and_name(spark, docs):
+    """Notices as they stand in real files, wrapped and changed, with made-up text around them."""
+    cases = [
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of\nthis software and associated documentation files (the \"Software\"), to deal in\nthe Software without restriction.", "mit"),
+        ("/* SPDX-License-Identifier: MIT */\nint main;", "mit"), ("some words here\n\nMIT License\n\nmore words", "mit"), ("# SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0", "gpl"),
+        (" * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License.", "gpl"),
+        ("This program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.", "gpl"),
+        ("Unless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an \"AS IS\" BASIS,\nWITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.", "apache-2.0"),
+        ("The photographs are available under a Creative Commons Attribution 3.0 licence.", "cc-by"), ("Text under CC BY-SA 3.0", "cc-by-sa"),
+        ("Redistributions of source code must retain the above copyright notice, this list of\nconditions and the following disclaimer.", "bsd"),
+        ("The permit was granted free of charge to every person with a copy of the software.", None), ("She read the GNU manual and the licence of the pub.", None),
+    ]
+    extra = spark.createDataFrame([(1000 + k, t) for k, (t, _) in enumerate(cases)] + [(1100, "SPDX-License-Identifier: MIT OR Apache-2.0"), (1101, "SPDX-License-Identifier: Zlib")], "doc_id long, text string")
+    got = {r.doc_id: r for r in licences.licences(docs.select("doc_id", "text").union(extra)).collect()}
+    assert [got[1000 + k].licences for k in range(len(cases))] == [[family] if family else [] for _, family in cases]
+    assert got[1100].licences == ["apache-2.0", "mit"] and (got[1101].licences, got[1101].n_unknown) == ([], 1)
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
