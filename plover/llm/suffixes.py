@@ -1,10 +1,10 @@
 """Removal of byte strings that occur more than once anywhere, by sorted suffixes.
 
 A count-min sketch first tells which 400-byte windows may repeat. Each run of such windows with
-the same lowest inner hash travels, as one piece of text, to the shard of that hash, where every
-equal window meets it. A shard ranks the suffixes of its pieces by their first bytes, by twice
-as many with each refinement, until windows of full length have equal ranks only if they are
-equal.
+the same lowest inner hash is one piece of text. Equal pieces count as one and travel once to the
+shard of that hash, where every equal window meets them. A shard ranks the suffixes of its pieces
+by their first bytes, by twice as many with each refinement, until windows of full length have
+equal ranks only if they are equal. A shard too large for one task is dealt out by window instead.
 """
 
 from __future__ import annotations
@@ -13,17 +13,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plover.llm.rows import beside, read_table, text_part
 from plover.llm.substrings import estimated_repeated, marks, repeated_cells
-from plover.llm.texts import BYTE_VALUES, groups, ranges
+from plover.llm.texts import BYTE_VALUES, groups, ranges, span_hashes
 
 LENGTH = 400
 #: A shard's suffixes are sorted together once it holds so many bytes, whole groups of pieces at a time.
 SHARD_BYTES = 4 << 20
+#: Bytes of different pieces beyond which a shard is dealt out by window.
+LARGE_SHARD = 8 << 20
+#: A second hash of bytes, so that windows are told apart by 128 bits.
+OTHER_VALUES = np.random.default_rng(21).integers(1, 2**64, 256, np.uint64)
+SPANS = "key binary, starts array<int>, ends array<int>"
 
 
 def _bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +57,34 @@ def repeated_starts(pieces: list[bytes], counts: np.ndarray, length: int) -> lis
     return np.split(total[at] > 1, np.cumsum(windows)[:-1])
 
 
+def _spans(keys: pa.Array, repeated: list[np.ndarray], length: int) -> pa.RecordBatch:
+    """The bytes that each piece's repeated windows cover, told which of its windows are."""
+    edges = [np.flatnonzero(np.diff(own.astype(np.int8), prepend=0, append=0)).astype(np.int32) for own in repeated]
+    lists = pa.array([e[::2] for e in edges], pa.list_(pa.int32())), pa.array([e[1::2] + length - 1 for e in edges], pa.list_(pa.int32()))
+    return pa.record_batch([keys, *lists], ["key", "starts", "ends"])
+
+
+def spans_by_window(pieces: DataFrame, length: int) -> DataFrame:
+    """(key, starts, ends) of (key, piece, n) rows, by counting each window wherever it is; no task has all of a shard."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, _, data, offsets in groups(batch.column("piece")):
+                n = np.diff(offsets) - length + 1
+                starts, piece = ranges(offsets[:-1], n), np.repeat(np.arange(len(n)), n)
+                hashes = [span_hashes(values[data], starts, starts + length).view(np.int64) for values in (BYTE_VALUES, OTHER_VALUES)]
+                at = pa.array(piece + begin)
+                yield pa.record_batch([batch.column("key").take(at), (starts - offsets[piece]).astype(np.int32), *hashes, batch.column("n").take(at)], ["key", "at", "a", "b", "n"])
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _spans(batch.column("key"), [np.bincount(at.values.to_numpy()) > 0 for at in batch.column("at")], length)
+
+    each = pieces.mapInArrow(windows, "key binary, at int, a long, b long, n long")
+    repeated = each.groupBy("a", "b").agg(F.sum("n").alias("total")).where("total > 1")
+    return each.join(repeated, ["a", "b"]).groupBy("key").agg(F.collect_list("at").alias("at")).mapInArrow(join_up, SPANS)
+
+
 def repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, part, start, end) of bytes covered by strings of so many bytes that also start elsewhere."""
     sketch, bits = repeated_cells(docs, text_col, length, _bytes)
@@ -81,36 +113,21 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_i
                 )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by shard and piece."""
+        """Rows are different pieces, sorted by shard."""
         held: list[pa.RecordBatch] = []
 
         def done(table: pa.Table) -> Iterator[pa.RecordBatch]:
             if not len(table):
                 return
-            coded = pc.dictionary_encode(table.column("piece").combine_chunks())
-            which, pieces = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-            counts, shard_of = np.bincount(which), np.empty(len(pieces), np.int64)
-            shard_of[which] = table.column("shard").to_numpy()
-            _, shard, n_pieces = np.unique(shard_of, return_inverse=True, return_counts=True)
+            pieces, counts = table.column("piece").to_pylist(), table.column("n").to_numpy()
+            _, shard, n_pieces = np.unique(table.column("shard").to_numpy(), return_inverse=True, return_counts=True)
             # Copies of a piece repeat all its windows; if no other piece is in their shard, none needs to meet them.
             sorted_ones = np.flatnonzero((counts == 1) | (n_pieces[shard] > 1))
             found = [np.ones(len(p) - length + 1, bool) for p in pieces]
             if len(sorted_ones):
                 for k, own in zip(sorted_ones, repeated_starts([pieces[k] for k in sorted_ones], counts[sorted_ones], length)):
                     found[k] = own
-            spans = []
-            for own in found:
-                edges = np.flatnonzero(np.diff(own.astype(np.int8), prepend=0, append=0))
-                spans.append((edges[::2], edges[1::2] + length - 1))
-            n = np.array([len(a) for a, _ in spans])
-            before = np.cumsum(n) - n
-            row = np.repeat(np.arange(len(which)), n[which])
-            span = ranges(before[which], n[which])
-            starts, ends = (np.concatenate(side)[span] for side in zip(*spans))
-            base = table.column("start").to_numpy()[row]
-            at = table.select(["doc_id", "part"]).take(pa.array(row)).combine_chunks()
-            for own in at.append_column("start", pa.array(base + starts)).append_column("end", pa.array(base + ends)).to_batches():
-                yield own
+            yield _spans(table.column("key").combine_chunks(), found, length)
 
         for batch in batches:
             held.append(batch)
@@ -124,7 +141,17 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_i
             yield from done(pa.Table.from_batches(held))
 
     pieces = rows.mapInArrow(cut, f"shard long, piece binary, doc_id {kind}, part int, start long")
-    return pieces.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, f"doc_id {kind}, part int, start long, end long")
+    pieces = pieces.withColumn("key", F.unhex(F.md5("piece"))).checkpoint()
+    different = pieces.groupBy("shard", "key", "piece").agg(F.count("*").alias("n")).checkpoint()
+    sizes = different.groupBy("shard").agg(F.sum(F.octet_length("piece")).alias("size"))
+    large = sizes.where(F.col("size") > LARGE_SHARD).select("shard").checkpoint()
+    small = different.join(F.broadcast(large), "shard", "left_anti")
+    spans = small.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, SPANS)
+    if not large.isEmpty():
+        spans = spans.union(spans_by_window(different.join(F.broadcast(large), "shard", "left_semi"), length))
+    found = pieces.drop("piece", "shard").join(spans.where(F.size("starts") > 0), "key")
+    each = found.select("doc_id", "part", "start", F.inline(F.arrays_zip("starts", "ends")))
+    return each.select("doc_id", "part", (F.col("start") + F.col("starts")).alias("start"), (F.col("start") + F.col("ends")).alias("end"))
 
 
 def without_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -63,7 +63,10 @@ def test_repeated_words(docs, texts):
     assert substrings.without_repeats(docs, window=6).count() == len(texts)
 
 
-def test_repeated_strings(docs, texts):
+@pytest.mark.parametrize("large_shard", [16 << 20, 300, 0])
+def test_repeated_strings(docs, texts, monkeypatch, large_shard):
+    """Whether a shard is searched in one task or dealt out by window."""
+    monkeypatch.setattr(suffixes, "LARGE_SHARD", large_shard)
     size = 40
     counts = Counter(t[k : k + size] for t in [(t or "").encode() for _, t in texts] for k in range(len(t) - size + 1))
     rows = suffixes.without_repeated_strings(docs, size).select(F.col("row.doc_id").alias("id"), "n_bytes", "n_removed", "kept").collect()
