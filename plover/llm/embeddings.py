@@ -25,6 +25,9 @@ SAMPLE = 10_000
 MISSED = 0.03
 ROUNDS = 30
 BLOCK = 256
+#: Vectors of a cell compared in one task; larger cells are cut, and each two parts meet in a task of their own.
+PART = 4096
+PLACE = ["table", "cell", "first", "second"]
 
 
 def rotation(sample: np.ndarray) -> np.ndarray:
@@ -46,16 +49,19 @@ def tables(n: int, width: int, least_cosine: float) -> np.ndarray:
     return np.array([sum(1 << int(b) for b in rng.choice(width, bits, replace=False)) for _ in range(ceil(log(MISSED) / log(1 - meet)))], np.uint64)
 
 
-def compare(ids: np.ndarray, weights: np.ndarray, codes: np.ndarray, vectors: np.ndarray, earlier: np.ndarray, least: float) -> tuple[np.ndarray, list]:
+def compare(ids: np.ndarray, weights: np.ndarray, codes: np.ndarray, vectors: np.ndarray, earlier: np.ndarray, least: float, parts: np.ndarray | None = None) -> tuple[np.ndarray, list]:
     """For the vectors of one cell: how many others each links with, and links that keep them connected.
 
-    Pairs that meet in an earlier table were counted there.
+    Pairs that meet in an earlier table were counted there. Given parts, only vectors of different ones are paired.
     """
     counts, links = np.zeros(len(ids), np.int64), []
     for at in range(0, len(ids), BLOCK):
         a, b = np.nonzero(vectors[at : at + BLOCK] @ vectors.T >= least)
         a += at
         a, b = a[a != b], b[a != b]
+        if parts is not None:
+            across = parts[a] != parts[b]
+            a, b = a[across], b[across]
         new = np.ones(len(a), bool)
         differ = codes[a] ^ codes[b]
         for mask in earlier:
@@ -69,6 +75,8 @@ def compare(ids: np.ndarray, weights: np.ndarray, codes: np.ndarray, vectors: np
         while reached and len(left):
             at = reached.pop()
             near = vectors[left] @ vectors[at] >= least
+            if parts is not None:
+                near &= parts[left] != parts[at]
             if near.any():
                 links.append((np.full(near.sum(), ids[at]), ids[left[near]]))
                 reached += left[near].tolist()
@@ -111,16 +119,17 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, id_col:
                 )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by table and cell."""
+        """Rows come sorted by their place."""
         held: list[pa.RecordBatch] = []
 
         def done(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            k, cell, codes, ids, n = (table.column(c).to_numpy() for c in ("table", "cell", "code", "id", "n"))
+            k, codes, ids, n, part = (table.column(c).to_numpy() for c in ("table", "code", "id", "n", "part"))
+            first, second = (table.column(c).to_numpy() for c in ("first", "second"))
             own = np.frombuffer(b"".join(table.column("v").to_pylist()), np.float64).reshape(-1, width)
-            edges = np.flatnonzero(np.concatenate([[True], (np.diff(k) != 0) | (np.diff(cell) != 0), [True]]))
+            edges = np.flatnonzero(np.concatenate([[True], np.any([np.diff(table.column(c).to_numpy()) != 0 for c in PLACE], axis=0), [True]]))
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 if b - a > 1:
-                    counts, links = compare(ids[a:b], n[a:b], codes[a:b].view(np.uint64), own[a:b], masks[: k[a]], least_cosine)
+                    counts, links = compare(ids[a:b], n[a:b], codes[a:b].view(np.uint64), own[a:b], masks[: k[a]], least_cosine, None if first[a] == second[a] else part[a:b])
                     at = np.flatnonzero(counts)
                     u = np.concatenate([ids[a:b][at], *(x for x, _ in links)])
                     v = np.concatenate([ids[a:b][at], *(x for _, x in links)])
@@ -128,11 +137,11 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, id_col:
                         yield pa.record_batch([u, v, np.concatenate([counts[at], np.zeros(len(u) - len(at), np.int64)])], ["u", "v", "n_links"])
 
         for batch in batches:
-            first, last = (tuple(batch.column(c)[k].as_py() for c in ("table", "cell")) for k in (0, batch.num_rows - 1))
+            first, last = (tuple(batch.column(c)[k].as_py() for c in PLACE) for k in (0, batch.num_rows - 1))
             held.append(batch)
             if first != last:
                 table = pa.Table.from_batches(held)
-                same = (table.column("table").to_numpy() == last[0]) & (table.column("cell").to_numpy() == last[1])
+                same = np.all([table.column(c).to_numpy() == value for c, value in zip(PLACE, last)], axis=0)
                 whole = int(np.argmax(same))
                 yield from done(table.slice(0, whole))
                 held = table.slice(whole).to_batches()
@@ -140,7 +149,11 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, id_col:
             yield from done(pa.Table.from_batches(held))
 
     indexed = distinct.mapInArrow(index, "table int, cell long, code long, id long, n long, v binary")
-    met = indexed.repartition("table", "cell").sortWithinPartitions("table", "cell").mapInArrow(meet, "u long, v long, n_links long").checkpoint()
+    large = indexed.groupBy("table", "cell").count().where(F.col("count") > PART).select("table", "cell", F.ceil(F.col("count") / PART).cast("int").alias("parts")).checkpoint()
+    placed = indexed.join(F.broadcast(large), ["table", "cell"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = placed.select("*", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second")).drop("parts", "other")
+    met = placed.repartition(*PLACE).sortWithinPartitions(*PLACE).mapInArrow(meet, "u long, v long, n_links long").checkpoint()
     counts = met.where("u = v").groupBy(F.col("u").alias("id")).agg(F.sum("n_links").alias("others"))
     classes = connected_components(spark, distinct.select(F.col("id").alias("node")), met.where("u <> v").select("u", "v").distinct())
     found = distinct.join(counts, "id", "left").join(classes, F.col("id") == F.col("node"))

@@ -200,6 +200,17 @@ def test_vectors(spark):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(500, 505))
 
 
+def test_vectors_of_large_cells_meet_in_parts(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=16)
+    x = np.array([centre + 0.25 * rng.normal(size=16) for _ in range(300)])
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>").checkpoint()
+    whole = sorted(embeddings.near_vectors(rows).collect())
+    monkeypatch.setattr(embeddings, "PART", 20)
+    assert sorted(embeddings.near_vectors(rows).collect()) == whole
+    assert sum(r.n_links for r in whole) > 1000
+
+
 def test_toxicity_learns_marked_words(spark, docs):
     rnd = random.Random(4)
     rows = [(k, " ".join([f"w{rnd.randint(0, 300)}" for _ in range(60)] + ["bad"] * (k % 5 == 0))) for k in range(900)]
