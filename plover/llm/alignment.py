@@ -428,7 +428,8 @@ def _looked_up(docs: DataFrame, tokenizers: Callable[[], Tokenizers], counted: D
                 whole = _whole(words, numbers, bounds) if len(numbers) else np.zeros(len(texts), bool)
                 each = [np.diff(np.concatenate([[0], np.cumsum(words[c][numbers])])[bounds]) * whole if len(numbers) else np.zeros(len(texts), np.int64) for c in sums]
                 own = [numbers[a:b].tolist() if ok else () for a, b, ok in zip(bounds, bounds[1:], whole)]
-                groups = pa.array(["".join(map(words["groups"].__getitem__, n))[1:] for n in own], pa.string())
+                named = words["groups"] if len(numbers) else []
+                groups = pa.array(["".join(map(named.__getitem__, n))[1:] for n in own], pa.string())
                 yield pa.record_batch([*[c.slice(start, len(texts)) for c in batch.columns[:2]], *each, groups], ["doc_id", "version", *sums, "groups"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
