@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plover.schemas import MESSAGE_SCHEMA
+from plover.sources.store import make_folder
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 # Columns inside a topic folder's files; the topic is the folder.
@@ -80,6 +81,7 @@ class FileTransport:
         return df.withColumn("topic", F.lit(topic)).select(*MESSAGE_COLUMNS)
 
     def read_stream(self, spark: SparkSession, topic: str) -> DataFrame:
+        make_folder(spark, self.topic_path(topic))  # a topic may be followed before its first message
         reader = spark.readStream.schema(_LOG_FILE_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))

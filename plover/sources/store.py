@@ -5,7 +5,8 @@ Appends go to one sub-folder per ingestion batch (``ingest_batch=<id>``), so a r
 micro-batch overwrites exactly its own earlier attempt and nothing else. Replacing a table
 writes a new folder beside it and then flips the store's one small pointer file, so readers
 see the old rows or the new rows of all tables replaced together, and never a half-written
-table.
+table. Changing rows rewrites only the batches that hold them: the pointer file then names
+the new folders of these batches, and all others stay where they are.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ import json
 import threading
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +39,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _hadoop_fs(spark, path)
+    fs.mkdirs(p)
+
+
 def _read_text(spark: SparkSession, path: str) -> str:
     fs, p = _hadoop_fs(spark, path)
     stream = fs.open(p)
@@ -82,12 +90,21 @@ class ParquetStore:
     def _pointer(self) -> str:
         return f"{self.root}/_current/tables.json"
 
-    def _replaced(self) -> dict[str, str]:
-        """Where each table that was ever replaced is now."""
+    def _replaced(self) -> dict[str, str | dict]:
+        """Where each table that was ever replaced is now, with the folders of batches that were rewritten since."""
         return json.loads(_read_text(self.spark, self._pointer)) if path_exists(self.spark, self._pointer) else {}
 
+    def _point(self, change: Callable[[dict], dict]) -> None:
+        with _POINTER_LOCK:
+            _write_text_atomically(self.spark, self._pointer, json.dumps(change(self._replaced())))
+
+    def _places(self, name: str) -> tuple[str, dict[str, list[int]]]:
+        """The table's folder, and by folder the rewritten batches that are read from there instead."""
+        place = self._replaced().get(name, f"{self.root}/{name}.parquet")
+        return (place, {}) if isinstance(place, str) else (place["location"], place["rewritten"])
+
     def location(self, name: str) -> str:
-        return self._replaced().get(name, f"{self.root}/{name}.parquet")
+        return self._places(name)[0]
 
     def checkpoint_location(self, name: str, query: str) -> str:
         """Checkpoint folder of a stream that writes ``name``, kept with the store."""
@@ -99,16 +116,29 @@ class ParquetStore:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.location(name))
 
-    def read_batches(self, name: str) -> DataFrame:
-        """The table with its ``ingest_batch`` label (null for rows written in one piece)."""
-        reader = self.spark.read
+    def _scans(self, name: str) -> list[DataFrame]:
+        """One scan for each folder that has batches of the table, with their label."""
         schema = self.schemas.get(name)
         if schema is not None:
-            reader = reader.schema(T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())]))
-        df = reader.parquet(self.location(name))
-        if BATCH_COLUMN not in df.columns:
-            df = df.withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
-        return df
+            schema = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+        location, rewritten = self._places(name)
+        moved = [label for labels in rewritten.values() for label in labels]
+        scans = []
+        for folder, labels in [(location, None), *rewritten.items()]:
+            df = (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(folder)
+            if BATCH_COLUMN not in df.columns:
+                df = df.withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
+            label = F.col(BATCH_COLUMN)
+            if labels is not None:
+                df = df.where(label.isin(labels))
+            elif moved:
+                df = df.where(label.isNull() | ~label.isin(moved))
+            scans.append(df)
+        return scans
+
+    def read_batches(self, name: str) -> DataFrame:
+        """The table with its ``ingest_batch`` label (null for rows written in one piece)."""
+        return reduce(DataFrame.unionByName, self._scans(name))
 
     def read(self, name: str) -> DataFrame:
         df = self.read_batches(name)
@@ -125,38 +155,39 @@ class ParquetStore:
         """Only the rows written as batch ``batch_id``."""
         schema = self.schemas.get(name)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.location(name)}/{BATCH_COLUMN}={batch_id}")
-
-    def batch_folders(self, name: str) -> list[tuple[str, int]]:
-        """``(path, modification time)`` of the table's batch folders, newest first."""
-        fs, p = _hadoop_fs(self.spark, self.location(name))
-        if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
-            return []
-        found = []
-        for st in fs.listStatus(p):
-            if st.isDirectory() and st.getPath().getName().startswith(f"{BATCH_COLUMN}="):
-                found.append((st.getPath().toString(), st.getModificationTime()))
-        return sorted(found, key=lambda x: -x[1])
+        return reader.parquet(self.batch_folders(name)[batch_id])
+
+    def batch_folders(self, name: str) -> dict[int, str]:
+        """The folder of each batch of the table, by its label."""
+        location, rewritten = self._places(name)
+        fs, p = _hadoop_fs(self.spark, location)
+        found = {}
+        if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+            for status in fs.listStatus(p):
+                folder = status.getPath().getName()
+                if status.isDirectory() and folder.startswith(f"{BATCH_COLUMN}="):
+                    found[int(folder.split("=")[1])] = status.getPath().toString()
+        return found | {label: f"{folder}/{BATCH_COLUMN}={label}" for folder, labels in rewritten.items() for label in labels}
 
     def max_id(self, name: str, exclude_batch: int | None = None) -> int | None:
-        """Largest ``id`` stored, read from the newest non-empty batch folder only.
+        """Largest ``id`` stored, read from at most two batches that hold rows.
 
-        Ids are assigned in write order, so the newest batch holding rows holds the maximum;
-        the table's id column is never scanned as a whole.
+        Ids are assigned in write order. Labels tell the order: those of a stream count up, and those of
+        other appends count down with time. So either the newest of the one or of the other kind has the largest id.
         """
+        top = lambda df: df.agg(F.max("id")).collect()[0][0]
         folders = self.batch_folders(name)
         if not folders:
-            if not self.exists(name):
-                return None
-            return self.spark.read.parquet(self.location(name)).agg(F.max("id")).collect()[0][0]
-        skip = None if exclude_batch is None else f"{BATCH_COLUMN}={exclude_batch}"
-        for path, _ in folders:
-            if skip is not None and path.rstrip("/").endswith("/" + skip):
-                continue
-            top = self.spark.read.parquet(path).agg(F.max("id")).collect()[0][0]
-            if top is not None:
-                return top
-        return None
+            return top(self.read(name)) if self.exists(name) else None
+        labels = [label for label in folders if label != exclude_batch]
+        found = []
+        for newest_first in (sorted([x for x in labels if x >= 0], reverse=True), sorted(x for x in labels if x < 0)):
+            for label in newest_first:
+                largest = top(self.spark.read.parquet(folders[label]))
+                if largest is not None:
+                    found.append(largest)
+                    break
+        return max(found, default=None)
 
     def append(self, df: DataFrame, name: str, batch_id: int | None = None) -> None:
         """Write ``df`` as the rows of one batch. Writing the same batch again replaces it.
@@ -167,7 +198,37 @@ class ParquetStore:
         if self.exists(name) and not self.batch_folders(name):
             self.replace({name: self.read(name)})
         label = new_batch_label() if batch_id is None else batch_id
-        df.write.mode("overwrite").parquet(f"{self.location(name)}/{BATCH_COLUMN}={label}")
+        location, rewritten = self._places(name)
+        df.write.mode("overwrite").parquet(f"{location}/{BATCH_COLUMN}={label}")
+        if any(label in labels for labels in rewritten.values()):
+            self._point(lambda tables: tables | {name: self._moved(tables[name], [label])})
+
+    @staticmethod
+    def _moved(place: str | dict, labels: list[int], folder: str | None = None) -> dict:
+        """A table's place once the given batches are in ``folder``, or back in the table's own one."""
+        location, rewritten = (place, {}) if isinstance(place, str) else (place["location"], place["rewritten"])
+        others = {f: [x for x in own if x not in labels] for f, own in rewritten.items()}
+        others = {f: own for f, own in others.items() if own} | ({folder: labels} if folder else {})
+        return {"location": location, "rewritten": others}
+
+    def rewrite_batches(self, changes: dict[str, tuple[DataFrame, list[int]]]) -> None:
+        """Replace the given batches of several tables together, and leave the others' files as they are.
+
+        ``changes`` has for each table the new rows with their ``ingest_batch`` label, and the labels replaced. The rows
+        may be computed from the table itself. An error before all are written leaves every table as it was.
+        """
+        changes = {name: change for name, change in changes.items() if change[1]}
+        folders = {name: f"{self.root}/{name}.u{uuid.uuid4().hex[:12]}.parquet" for name in changes}
+        for name, (df, labels) in changes.items():
+            df.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(folders[name])
+            schema = df.drop(BATCH_COLUMN).schema
+            for label in labels:  # a batch that lost all its rows still is one
+                folder = f"{folders[name]}/{BATCH_COLUMN}={label}"
+                if not path_exists(self.spark, folder):
+                    self.spark.createDataFrame([], schema).write.parquet(folder)
+        if changes:
+            place = lambda tables, name: tables.get(name, f"{self.root}/{name}.parquet")
+            self._point(lambda tables: tables | {n: self._moved(place(tables, n), labels, folders[n]) for n, (_, labels) in changes.items()})
 
     def create_if_absent(self, name: str, schema: T.StructType) -> bool:
         """Create an empty table with ``schema`` unless one exists; True if it was created."""
@@ -200,8 +261,7 @@ class ParquetStore:
         with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
             for done in [pool.submit(write, name) for name in tables]:
                 done.result()
-        with _POINTER_LOCK:
-            _write_text_atomically(self.spark, self._pointer, json.dumps(self._replaced() | staged))
+        self._point(lambda tables: tables | staged)
 
     def storage(self, names: list[str]) -> DataFrame:
         """Rows and file bytes per table: ``table_name, table_rows, size_bytes``.
@@ -211,12 +271,10 @@ class ParquetStore:
         """
         parts = []
         for name in names:
-            files = (
-                self.spark.read.parquet(self.location(name))
-                .select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-                .groupBy("f")
-                .agg(F.count("*").alias("rows"), F.max("s").alias("s"))
-            )
+            scans = [
+                df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")) for df in self._scans(name)
+            ]
+            files = reduce(DataFrame.unionByName, scans).groupBy("f").agg(F.count("*").alias("rows"), F.max("s").alias("s"))
             parts.append(
                 files.agg(
                     F.lit(name).alias("table_name"),

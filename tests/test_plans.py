@@ -66,8 +66,11 @@ def test_first_wins_combines_before_the_shuffle(spark, root):
     assert "partial_min_by" in text
 
 
-def test_slices_share_one_range_exchange(spark, root):
+def test_running_totals_read_stored_slices(spark, root):
+    """The final plan starts from the slices that were written once, and its windows lie within a slice."""
     df = analyses.user_running_totals(spark, root)
-    df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in text and "ReusedExchange" in text
+    text = plan(df)
+    assert "Scan ExistingRDD" in text and "FileScan" not in text
+    simple = df._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in simple.splitlines() if "Window [" in line]
+    assert windows and all("_slice" in line for line in windows), windows

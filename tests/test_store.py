@@ -54,6 +54,37 @@ def test_max_id_reads_the_newest_batch(spark, scratch):
     assert store.max_id(ANALYTICS.table, exclude_batch=0) is None
 
 
+def test_rewriting_batches_leaves_the_others_alone(spark, scratch):
+    store = ParquetStore(spark, scratch, dict(TABLE_SCHEMAS))
+    for label, ids in ((0, ["1", "2"]), (1, ["3"]), (2, ["4"])):
+        store.append(_raw(spark, ids), RAW.table, label)
+    ids = lambda df: sorted(r.id_str for r in df.collect())
+    before = store.batch_folders(RAW.table)
+    rows = store.read_batches(RAW.table).where("ingest_batch < 2 and id_str != '3'").withColumn("text", F.lit("new"))
+    store.rewrite_batches({RAW.table: (rows, [0, 1])})
+    assert {r.id_str: r.text for r in store.read(RAW.table).collect()} == {"1": "new", "2": "new", "4": "t"}
+    after = store.batch_folders(RAW.table)
+    assert after[2] == before[2] and after[0] != before[0] and after.keys() == before.keys()
+    assert ids(store.read_batch(RAW.table, 0)) == ["1", "2"] and ids(store.read_before(RAW.table, 0)) == ["4"]
+    assert store.storage([RAW.table]).collect()[0].table_rows == 3
+    store.append(_raw(spark, ["1", "5"]), RAW.table, 0)  # the batch is written again
+    assert ids(store.read(RAW.table)) == ["1", "4", "5"]
+    broken = rows.withColumn("text", F.raise_error(F.lit("no")).cast("string"))
+    with pytest.raises(Exception):
+        store.rewrite_batches({RAW.table: (broken, [0])})
+    assert ids(store.read(RAW.table)) == ["1", "4", "5"]
+
+
+def test_largest_id_is_found_whatever_the_folder_times(spark, scratch):
+    store = ParquetStore(spark, scratch, dict(TABLE_SCHEMAS))
+    row = lambda i: spark.createDataFrame([(i, None, "t", "u", "n", 1, 1, "en", "x")], ANALYTICS.table_schema)
+    for i, label in ((1, None), (5, 0), (9, 1), (5, 0)):  # batch 0 is written again at last
+        store.append(row(i), ANALYTICS.table, label)
+    assert store.max_id(ANALYTICS.table) == 9
+    store.append(row(12), ANALYTICS.table)
+    assert store.max_id(ANALYTICS.table) == 12
+
+
 def test_storage_counts_rows_and_bytes(spark, scratch):
     store = ParquetStore(spark, scratch, dict(TABLE_SCHEMAS))
     store.append(_raw(spark, ["1", "2", "3"]), RAW.table)
