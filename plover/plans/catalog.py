@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from plover.schemas import ANALYTICS, MESSAGE_SCHEMA, PROCESSED, RAW, SHAPES, TWEET_SCHEMA
+from plover.schemas import ANALYTICS, ARCHIVE, ARCHIVE_SCHEMA, ERASED, ERASED_SCHEMA, MESSAGE_SCHEMA, PROCESSED, RAW, SHAPES, TWEET_SCHEMA
 from plover.sources.store import ParquetStore
 
 TWEET_TABLE_SCHEMA = T.StructType(TWEET_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
@@ -16,6 +16,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     ANALYTICS.table: ANALYTICS.table_schema,
     "tweets": TWEET_TABLE_SCHEMA,
     "messages": MESSAGE_SCHEMA,
+    ARCHIVE: ARCHIVE_SCHEMA,
+    ERASED: ERASED_SCHEMA,
 }
 
 

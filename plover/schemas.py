@@ -157,6 +157,14 @@ BY_TOPIC = {s.topic: s for s in SHAPES}
 BY_TABLE = {s.table: s for s in SHAPES}
 BASE_TABLES = tuple(s.table for s in SHAPES)
 
+# Posts moved out of the raw table keep all columns but the text.
+ARCHIVE = "raw_tweets_archive"
+ARCHIVE_SCHEMA = T.StructType([f for f in RAW.table_schema.fields if f.name != "text"])
+
+# What belongs to erased accounts, by kind: ``user_id``, ``screen_name`` or ``post_id``.
+ERASED = "erased_accounts"
+ERASED_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), T.StructField("value", T.StringType())])
+
 # Summary tables written by the history job.
 USER_SUMMARY = "user_metrics_summary"
 HASHTAG_SUMMARY = "hashtag_metrics_summary"

@@ -73,6 +73,11 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     context.rename(tmp, p, overwrite)
 
 
+def _plain(path: str) -> str:
+    """A path without its scheme, as some calls give it with one."""
+    return path.split(":", 1)[-1].lstrip("/")
+
+
 def new_batch_label() -> int:
     """Batch label for an append outside a stream: negative, so it never meets a stream batch id."""
     return -time.time_ns() // 1000
@@ -85,6 +90,7 @@ class ParquetStore:
     spark: SparkSession
     root: str
     schemas: dict[str, T.StructType] = field(default_factory=dict)
+    _made: set[str] = field(default_factory=set, repr=False)  # folders that this object wrote
 
     @property
     def _pointer(self) -> str:
@@ -160,14 +166,16 @@ class ParquetStore:
     def batch_folders(self, name: str) -> dict[int, str]:
         """The folder of each batch of the table, by its label."""
         location, rewritten = self._places(name)
-        fs, p = _hadoop_fs(self.spark, location)
-        found = {}
-        if fs.exists(p) and fs.getFileStatus(p).isDirectory():
-            for status in fs.listStatus(p):
-                folder = status.getPath().getName()
-                if status.isDirectory() and folder.startswith(f"{BATCH_COLUMN}="):
-                    found[int(folder.split("=")[1])] = status.getPath().toString()
-        return found | {label: f"{folder}/{BATCH_COLUMN}={label}" for folder, labels in rewritten.items() for label in labels}
+        places = [(label, location) for label in self._labels_in(location)]
+        places += [(label, folder) for folder, labels in rewritten.items() for label in labels]
+        return {label: f"{folder}/{BATCH_COLUMN}={label}" for label, folder in places}
+
+    def _labels_in(self, folder: str) -> list[int]:
+        fs, p = _hadoop_fs(self.spark, folder)
+        if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return [int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH_COLUMN}=")]
 
     def max_id(self, name: str, exclude_batch: int | None = None) -> int | None:
         """Largest ``id`` stored, read from at most two batches that hold rows.
@@ -195,12 +203,17 @@ class ParquetStore:
         A table that came as a single file or a plain folder is first copied into a batch of
         its own, since Spark doesn't read such files beside batch folders.
         """
-        if self.exists(name) and not self.batch_folders(name):
-            self.replace({name: self.read(name)})
+        self.in_batches(name)
         label = new_batch_label() if batch_id is None else batch_id
-        location, rewritten = self._places(name)
-        df.write.mode("overwrite").parquet(f"{location}/{BATCH_COLUMN}={label}")
-        if any(label in labels for labels in rewritten.values()):
+        location = self.location(name)
+        folder = f"{location}/{BATCH_COLUMN}={label}"
+        if not path_exists(self.spark, folder):
+            self._made.add(folder)
+        df.write.mode("overwrite").parquet(folder)
+        now, rewritten = self._places(name)
+        if now != location:  # the table moved meanwhile
+            self._point(lambda tables: tables | {name: self._moved(tables[name], [label], location)})
+        elif any(label in labels for labels in rewritten.values()):
             self._point(lambda tables: tables | {name: self._moved(tables[name], [label])})
 
     @staticmethod
@@ -208,43 +221,44 @@ class ParquetStore:
         """A table's place once the given batches are in ``folder``, or back in the table's own one."""
         location, rewritten = (place, {}) if isinstance(place, str) else (place["location"], place["rewritten"])
         others = {f: [x for x in own if x not in labels] for f, own in rewritten.items()}
-        others = {f: own for f, own in others.items() if own} | ({folder: labels} if folder else {})
+        if folder:
+            others[folder] = others.get(folder, []) + labels
+        others = {f: own for f, own in others.items() if own}
         return {"location": location, "rewritten": others}
 
-    def rewrite_batches(self, changes: dict[str, tuple[DataFrame, list[int]]]) -> None:
+    def rewrite_batches(self, changes: dict[str, tuple[DataFrame, list[int]]], replaced: dict[str, DataFrame] | None = None) -> None:
         """Replace the given batches of several tables together, and leave the others' files as they are.
 
         ``changes`` has for each table the new rows with their ``ingest_batch`` label, and the labels replaced. The rows
-        may be computed from the table itself. An error before all are written leaves every table as it was.
+        may be computed from the table itself. ``replaced`` names tables that are replaced as a whole at the same moment.
+        An error before all are written leaves every table as it was.
         """
         changes = {name: change for name, change in changes.items() if change[1]}
         folders = {name: f"{self.root}/{name}.u{uuid.uuid4().hex[:12]}.parquet" for name in changes}
         for name, (df, labels) in changes.items():
             df.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(folders[name])
+            self._made.add(folders[name])
             schema = df.drop(BATCH_COLUMN).schema
             for label in labels:  # a batch that lost all its rows still is one
                 folder = f"{folders[name]}/{BATCH_COLUMN}={label}"
                 if not path_exists(self.spark, folder):
                     self.spark.createDataFrame([], schema).write.parquet(folder)
-        if changes:
+        staged = self._write_whole(replaced or {})
+        if changes or staged:
             place = lambda tables, name: tables.get(name, f"{self.root}/{name}.parquet")
-            self._point(lambda tables: tables | {n: self._moved(place(tables, n), labels, folders[n]) for n, (_, labels) in changes.items()})
+            self._point(lambda tables: tables | staged | {n: self._moved(place(tables, n), labels, folders[n]) for n, (_, labels) in changes.items()})
 
     def create_if_absent(self, name: str, schema: T.StructType) -> bool:
         """Create an empty table with ``schema`` unless one exists; True if it was created."""
         if self.exists(name):
             return False
-        empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("ignore").parquet(f"{self.location(name)}/{BATCH_COLUMN}={new_batch_label()}")
+        folder = f"{self.location(name)}/{BATCH_COLUMN}={new_batch_label()}"
+        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+        self._made.add(folder)
         return True
 
-    def replace(self, tables: dict[str, DataFrame]) -> None:
-        """Replace several tables together.
-
-        Every new table is written in full first (as concurrent Spark jobs, since they are
-        independent); only then does one rename make all of them visible. An error before it
-        leaves every table as it was. Rows that carry a batch label keep it.
-        """
+    def _write_whole(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Write new versions of whole tables, as concurrent jobs since they are independent; returns their folders."""
         from concurrent.futures import ThreadPoolExecutor
 
         stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
@@ -257,11 +271,89 @@ class ParquetStore:
                 df.write.mode("errorifexists").parquet(f"{staged[name]}/{BATCH_COLUMN}={label}")
             else:
                 df.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(staged[name])
+            self._made.add(staged[name])
 
         with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
             for done in [pool.submit(write, name) for name in tables]:
                 done.result()
-        self._point(lambda tables: tables | staged)
+        return staged
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables together.
+
+        Every new table is written in full first; only then does one rename make all of them visible. An error
+        before it leaves every table as it was. Rows that carry a batch label keep it.
+        """
+        staged = self._write_whole(tables)
+        self._point(lambda current: current | staged)
+
+    def in_batches(self, name: str) -> None:
+        """Copy a table that came as a single file or a plain folder into a batch of its own."""
+        if self.exists(name) and not self.batch_folders(name):
+            self.replace({name: self.read(name)})
+
+    def compact(self, name: str, file_bytes: int = 128 << 20) -> tuple[int, int]:
+        """Merge the files of all batches but the newest of a stream, which a restart may write again.
+
+        The new files have about ``file_bytes`` each. Returns the number of data files before and after. Readers see the
+        old files until one rename names the new ones. A batch that a stream adds meanwhile stays where it was written
+        and is read from there. Old files stay for readers that still use them, until :meth:`remove_unused`.
+        """
+        self.in_batches(name)
+        location, folders = self.location(name), self.batch_folders(name)
+        newest = max((label for label in folders if label >= 0), default=None)
+        merged = [label for label in folders if label != newest]
+        sizes = {label: self._file_sizes(folder) for label, folder in folders.items()}
+        before = sum(map(len, sizes.values()))
+        old = [size for label in merged for size in sizes[label]]
+        n_files = max(1, -(-sum(old) // file_bytes))
+        if len(old) <= n_files:
+            return before, before
+        rows = self.read_batches(name).where(F.col(BATCH_COLUMN).isin(merged)).drop(BATCH_COLUMN).coalesce(n_files)
+        folder = self._write_whole({name: rows})[name]
+
+        def point(tables: dict) -> dict:
+            """Everything but what was merged is read from where it is now."""
+            now, rewritten = self.batch_folders(name), {}
+            if any(now.get(label) != folders[label] for label in merged):
+                raise RuntimeError(f"another job changed {name} while its files were merged; it stays as that job left it")
+            for label in now.keys() - set(merged):
+                rewritten.setdefault(now[label].rsplit("/", 1)[0], []).append(label)
+            return tables | {name: {"location": folder, "rewritten": rewritten}}
+
+        self._point(point)
+        self._keep_late_batches(name, location, folders)
+        return before, sum(len(self._file_sizes(f)) for f in self.batch_folders(name).values())
+
+    def _keep_late_batches(self, name: str, old: str, known: dict[int, str]) -> None:
+        """Read batches from a table's old folder that another process finished there just before the table moved."""
+        now = self.batch_folders(name)
+        late = [label for label in self._labels_in(old) if label not in known and label not in now]
+        if late:
+            self._point(lambda tables: tables | {name: self._moved(tables[name], late, old)})
+
+    def _file_sizes(self, folder: str) -> list[int]:
+        fs, p = _hadoop_fs(self.spark, folder)
+        return [f.getLen() for f in fs.listStatus(p) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+
+    def remove_unused(self, name: str) -> list[str]:
+        """Delete folders of the table that nothing refers to any more, as far as this object wrote them itself.
+
+        Call it once no reader has them open. Returns the unused folders that others wrote, which it leaves alone.
+        """
+        used, left = set(self.batch_folders(name).values()), []
+        fs, root = _hadoop_fs(self.spark, self.root)
+        versions = [s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory() and s.getPath().getName().startswith(f"{name}.")]
+        for version in versions:
+            for label in self._labels_in(version):
+                folder = f"{version}/{BATCH_COLUMN}={label}"
+                if _plain(folder) in map(_plain, used):
+                    continue
+                if {_plain(folder), _plain(version)} & set(map(_plain, self._made)):
+                    fs.delete(_hadoop_fs(self.spark, folder)[1], True)
+                else:
+                    left.append(folder)
+        return left
 
     def storage(self, names: list[str]) -> DataFrame:
         """Rows and file bytes per table: ``table_name, table_rows, size_bytes``.

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from plover.operators import decode as dec
 from plover.operators import reports as rep
 from plover.operators.dedup import first_per_key, not_stored
-from plover.schemas import ANALYTICS, PROCESSED, RAW, SHAPES, Shape
+from plover.operators.erasure import without_erased
+from plover.schemas import ANALYTICS, ARCHIVE, ERASED, PROCESSED, RAW, SHAPES, Shape
 from plover.sources.messages import Transport
 from plover.sources.store import ParquetStore, TableStore, path_exists
 
@@ -171,6 +173,12 @@ class BatchIngest:
         n_messages, lo, hi = stats[0], stats[1], stats[2]
         winners = accepted(decoded, shape)
         stored = store.read_before(self.table, batch_id)
+        if self.table == shape.table:
+            posts = [store.read(t).select(RAW.post_id) for t in (RAW.table, ARCHIVE) if store.exists(t)]
+            if store.exists(ERASED):
+                winners = without_erased(winners, store.read(ERASED), shape, reduce(DataFrame.unionByName, posts))
+            if shape is RAW and len(posts) == 2:  # archived posts still are stored posts
+                stored = stored.select(RAW.post_id).unionByName(posts[1])
         bounded = n_messages <= self.broadcast_keys
         key_range = (lo, hi) if lo is not None else ("", "")
         fresh = new_rows(winners, stored, shape, n_messages if bounded else None, key_range)
