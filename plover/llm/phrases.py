@@ -32,7 +32,7 @@ LOWER = np.arange(256, dtype=np.uint8) + np.where((np.arange(256) >= 65) & (np.a
 #: fill up, more phrases are counted than need be; the result stays the same.
 BIT_TEXT, MOST_BITS = 8, 31
 #: Different phrases that a task holds before it puts out their counts.
-HELD_PHRASES = 1 << 21
+HELD_PHRASES = 1 << 19
 #: Phrases with at least this share of all words as their count are few enough to send to every task.
 COMMON = 1e-3
 PARTS = 64
@@ -103,27 +103,26 @@ def _cells(docs: DataFrame, bits: int, longest: int) -> DataFrame:
 def _counted(docs: DataFrame, proposed, before, bits: int, longest: int) -> DataFrame:
     """(language, phrase, n) of what is allowed by the proposals now and wasn't before; '' has the number of all words in the first pass."""
 
-    def joined(held: list[tuple]) -> pa.RecordBatch:
-        """Equal phrases of several runs as one row."""
+    def joined(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        """Equal phrases of several runs as one row, in small batches."""
         hashes, counts = (np.concatenate([h[k] for h in held]) for k in (0, 1))
         language, phrase = (pa.concat_arrays([h[k] for h in held]) for k in (2, 3))
         held.clear()
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         total = np.bincount(which, counts, len(first)).astype(np.int64)
-        return pa.record_batch([language.take(pa.array(first)), phrase.take(pa.array(first)).cast(pa.string()), total], ["language", "phrase", "n"])
+        for k in range(0, len(first), 1 << 16):
+            own = pa.array(first[k : k + (1 << 16)])
+            yield pa.record_batch([language.take(own), phrase.take(own).cast(pa.string()), total[k : k + (1 << 16)]], ["language", "phrase", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         now, old = proposed.value, before.value if before else None
         for batch in batches:
             names, language = batch.column("language"), _language_hashes(batch.column("language"))
-            if old is None:
-                n_words = []
-                for begin, end, data, offsets in groups(batch.column("text")):
-                    n_words.append(np.diff(word_bounds(LOWER[data], offsets, BETWEEN)[2]))
-                yield pa.record_batch([names, pa.array([""] * len(names)), np.concatenate(n_words).astype(np.int64)], ["language", "phrase", "n"])
+            n_words = []
             for begin, end, data, offsets in groups(batch.column("text")):
                 found = Phrases(data, offsets, language[begin:end], longest)
+                n_words.append(np.bincount(found.text, minlength=end - begin))
                 for k in range(1, longest + 1):
                     if len(found.hashes[k - 1]) == 0:
                         continue
@@ -132,9 +131,11 @@ def _counted(docs: DataFrame, proposed, before, bits: int, longest: int) -> Data
                     at = at[first]
                     held.append((hashes, n, names.take(pa.array(found.text[at] + begin)), found.written(at, k)))
                 if sum(len(h[0]) for h in held) > HELD_PHRASES:
-                    yield joined(held)
+                    yield from joined(held)
+            if old is None and n_words:
+                yield pa.record_batch([names, pa.array([""] * len(names)), np.concatenate(n_words).astype(np.int64)], ["language", "phrase", "n"])
         if held:
-            yield joined(held)
+            yield from joined(held)
 
     rows = docs.select("language", "text").mapInArrow(count, "language string, phrase string, n long")
     return rows.groupBy("language", "phrase").agg(F.sum("n").alias("n"))
