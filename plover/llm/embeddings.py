@@ -8,6 +8,7 @@ table are compared by their original components. Equal vectors count as one unti
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import acos, ceil, log, log2, pi
 
 import numpy as np
@@ -87,21 +88,27 @@ def compare(ids: np.ndarray, weights: np.ndarray, codes: np.ndarray, vectors: np
 def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id) of each row.
 
-    Rows link at least_cosine or more. Null and zero vectors, those with null or non-finite components, and those
-    of another length than most link with nothing. Ids are taken to be unique; rows without one are left out.
+    Rows link at least_cosine or more with others of their length. Null and zero vectors and those with null or non-finite
+    components link with nothing. Ids are taken to be unique; rows without one are left out.
     """
-    spark = vectors.sparkSession
     rows = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     usable = rows.where(finite)
-    length = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
+    # Vectors of different models stand apart by their length; each length has an index of its own.
+    lengths = sorted(r.n for r in usable.select(F.size("v").alias("n")).distinct().collect())
+    if not lengths:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    usable = usable.where(F.size("v") == length["n"])
+    found = reduce(DataFrame.unionByName, [_linked(usable.where(F.size("v") == n), n, least_cosine) for n in lengths])
+    return rows.join(found, "v", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+
+
+def _linked(usable: DataFrame, width: int, least_cosine: float) -> DataFrame:
+    """(v, n_links, component_id) of each different vector; all have `width` components."""
+    spark = usable.sparkSession
     distinct = usable.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")).checkpoint()
     sample = np.stack(distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()["v"].to_numpy())
     turn = rotation(sample / np.linalg.norm(sample, axis=1, keepdims=True))
-    masks, width = tables(distinct.count(), turn.shape[1], least_cosine), length["n"]
+    masks = tables(distinct.count(), turn.shape[1], least_cosine)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,8 +164,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, id_col:
     counts = met.where("u = v").groupBy(F.col("u").alias("id")).agg(F.sum("n_links").alias("others"))
     classes = connected_components(spark, distinct.select(F.col("id").alias("node")), met.where("u <> v").select("u", "v").distinct())
     found = distinct.join(counts, "id", "left").join(classes, F.col("id") == F.col("node"))
-    found = found.select("v", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.col("component").alias("component_id"))
-    return rows.join(found, "v", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    return found.select("v", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.col("component").alias("component_id"))
 
 
 def vector_groups(spark, folder: str) -> DataFrame:

@@ -200,6 +200,15 @@ def test_vectors(spark):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(500, 505))
 
 
+def test_vectors_of_every_length_meet_their_own(spark):
+    rng = np.random.default_rng(9)
+    rows = [(k, rng.normal(size=16).tolist()) for k in range(30)] + [(40, [1.0, 2.0, 3.0]), (41, [1.0, 2.0, 3.1]), (42, [3.0, -1.0, 0.0]), (43, [2.0]), (44, [5.0])]
+    rows += [(45, rows[3][1]), (46, (np.array(rows[3][1]) * 1.001 + 0.001).tolist())]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    linked = {3: (2, 3), 45: (2, 3), 46: (2, 3), 40: (1, 40), 41: (1, 40), 43: (1, 43), 44: (1, 43)}
+    assert got == {i: linked.get(i, (0, i)) for i, _ in rows}
+
+
 def test_vectors_of_large_cells_meet_in_parts(spark, monkeypatch):
     rng = np.random.default_rng(5)
     centre = rng.normal(size=16)
