@@ -66,6 +66,23 @@ def new_users_per_day(raw: DataFrame) -> DataFrame:
     return first.groupBy(utc_date("first_time").alias("first_day")).agg(F.count("*").alias("new_users"))
 
 
+def retention_by_first_day(posts: DataFrame, later: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Per UTC day of accounts' first posts: how many accounts, and the share that posted again so many days later.
+
+    A share is null where that later day comes after the last day with any post. An account's days are gathered
+    map-side as a set, which holds at most the days there are.
+    """
+    day = F.unix_date(utc_date(event_time("created_at")))
+    days = posts.select("user_id", day.alias("day")).where(F.col("user_id").isNotNull() & F.col("day").isNotNull())
+    accounts = days.groupBy("user_id").agg(F.collect_set("day").alias("days"))
+    accounts = accounts.select("days", F.array_min("days").alias("first"), F.array_max("days").alias("last"))
+    again = [F.avg(F.array_contains("days", F.col("first") + n).cast("double")).alias(f"day_{n}") for n in later]
+    cohorts = accounts.groupBy("first").agg(F.count("*").alias("accounts"), F.max("last").alias("last"), *again)
+    last = F.max("last").over(Window.partitionBy())  # over one row a day
+    shares = [F.when(F.col("first") + n <= last, F.col(f"day_{n}")).alias(f"day_{n}") for n in later]
+    return cohorts.select(F.date_from_unix_date("first").alias("first_day"), "accounts", *shares)
+
+
 def user_running_totals(analytics: DataFrame) -> DataFrame:
     """For each timed analytics row: its account's cumulative posts and engagement so far.
 

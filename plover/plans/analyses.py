@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plover.operators import distribution, hashtags, mentions, profiles, quality, timeline
 from plover.plans.catalog import parquet_store, stored_columns
-from plover.schemas import ANALYTICS, PROCESSED, RAW
+from plover.schemas import ANALYTICS, ARCHIVE, PROCESSED, RAW
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -103,6 +103,12 @@ def new_users_per_day(spark: SparkSession, root: str) -> DataFrame:
     return timeline.new_users_per_day(_raw(spark, root))
 
 
+def retention_by_first_day(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's new accounts that post again 1, 7 and 28 days later, over stored and archived posts."""
+    store, columns = parquet_store(spark, root), ("user_id", "created_at")
+    return timeline.retention_by_first_day(store.read(RAW.table).select(*columns).unionByName(store.read(ARCHIVE).select(*columns)))
+
+
 def user_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each timed analytics row with its account's cumulative posts and engagement so far."""
     return timeline.user_running_totals(_analytics(spark, root))

@@ -14,7 +14,7 @@ from plover.plans.reference_sql import names, reference_sql
 from plover.sources.store import ParquetStore
 
 AS_OF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-TABLES = ["tweets", "messages", "raw_tweets", "processed_tweets", "analytics_data"]
+TABLES = ["tweets", "messages", "raw_tweets", "processed_tweets", "analytics_data", "raw_tweets_archive"]
 
 
 def _writable_copy(spark, root, scratch, tables):
