@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plover.functions import event_time, wide_engagement
 from plover.operators.leaderboards import top_k, top_k_per_group
+from plover.operators.sequences import previous_values
 
 
 def _last(c: F.Column) -> list[F.Column]:
@@ -47,6 +48,24 @@ def user_latest_profile(tweets: DataFrame) -> DataFrame:
     )
 
 
+def account_profile_history(analytics: DataFrame) -> DataFrame:
+    """Per account id, the periods in which its screen name, followers and location stayed the same.
+
+    Of rows with the same account and post time the one with the greatest id counts. A period starts
+    where a profile differs from that of the post before, and lasts until the next one starts; the
+    last has no end. Both neighbours come from range-partitioned slices, so an account with very many
+    posts is spread over many tasks.
+    """
+    timed = analytics.select("user_id", event_time("timestamp").alias("valid_from"), "id", F.struct("username", "followers", "location").alias("profile"))
+    timed = timed.where(F.col("user_id").isNotNull() & F.col("valid_from").isNotNull())
+    seen = timed.groupBy("user_id", "valid_from").agg(F.max(F.struct("id", "profile")).getField("profile").alias("profile"))
+    before = previous_values(seen, ["user_id"], ["valid_from"], {"_before": "profile"})
+    starts = before.where(~F.col("profile").eqNullSafe(F.col("_before"))).drop("_before")
+    backwards = starts.withColumn("_back", -F.unix_micros("valid_from"))
+    periods = previous_values(backwards, ["user_id"], ["_back"], {"valid_to": "valid_from"})
+    return periods.select("user_id", "valid_from", "valid_to", "profile.*")
+
+
 def distinct_users_per_location(analytics: DataFrame) -> DataFrame:
     """Per location text: distinct non-null account ids, and all rows."""
     return analytics.groupBy("location").agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("rows"))

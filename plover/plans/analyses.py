@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.operators import distribution, hashtags, mentions, profiles, quality, timeline
+from plover.operators import distribution, hashtags, keywords, mentions, profiles, quality, timeline
 from plover.plans.catalog import parquet_store, stored_columns
 from plover.schemas import ANALYTICS, ARCHIVE, PROCESSED, RAW
 
@@ -258,3 +258,13 @@ def follower_count_changes(spark: SparkSession, root: str) -> DataFrame:
     from plover.operators import trends
 
     return trends.follower_count_changes(_analytics(spark, root))
+
+
+def account_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which an account's screen name, followers and location stayed the same."""
+    return profiles.account_profile_history(_analytics(spark, root))
+
+
+def language_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """How much more often each word stands in a language's posts than in all posts."""
+    return keywords.language_keywords(_raw(spark, root))

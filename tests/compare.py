@@ -35,6 +35,7 @@ def normalised(rows) -> list[tuple]:
 
 def assert_same_rows(got, expected) -> None:
     g, e = normalised(got), normalised(expected)
-    missing = [r for r in e if r not in set(g)][:5]
-    extra = [r for r in g if r not in set(e)][:5]
+    in_g, in_e = set(g), set(e)
+    missing = [r for r in e if r not in in_g][:5]
+    extra = [r for r in g if r not in in_e][:5]
     assert g == e, f"{len(g)} rows vs {len(e)} expected; missing {missing}; unexpected {extra}"
