@@ -4,11 +4,13 @@ Counting every window exactly would shuffle a row for each word of the corpus. S
 partition first counts in a count-min sketch, and the sketches are merged. A repeated window
 repeats every shorter run inside it; counting only the run with the lowest hash of each window
 keeps the sketch small, and its count is still never below the window's. Only windows whose
-estimate is two or more go on to the exact grouping, so none that repeats is lost.
+estimate is two or more go on to the exact grouping, so none that repeats is lost. There,
+neighbouring windows travel together, and equal runs of them are compared once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plover.llm.bitmaps import SEGMENT_BITS, SEGMENTS, by_segment, is_set, merged
-from plover.llm.rows import beside, read_table, text_part, with_text
-from plover.llm.texts import groups, lowest, mix, ranges, run_hashes, word_bounds, word_hashes
+from plover.llm.rows import beside, read_table, shared_folder, text_part, with_text
+from plover.llm.texts import groups, lowest, mix, ranges, run_hashes, span_hashes, word_hashes
 
 WINDOW = 20
 SKETCH_ROWS = 2
@@ -28,6 +30,8 @@ SKETCH_ROWS = 2
 MOST_SKETCH_BYTES = 64 << 20
 #: Bytes of text for each cell in a row of the sketch.
 CELL_TEXT = 8
+#: Neighbouring windows that travel as one row at most.
+MOST_JOINED = 64
 
 
 def sketch_bits(docs: DataFrame, text_col: str) -> int:
@@ -93,9 +97,35 @@ def estimated_repeated(values: np.ndarray, sketch: np.ndarray, bits: int) -> np.
     return np.logical_and.reduce([is_set(sketch, row) for row in cells(values, bits)])
 
 
+def pieces(own: np.ndarray, second: np.ndarray, low: np.ndarray, doc: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut windows into runs of neighbours with the same lowest inner run, at most MOST_JOINED long.
+
+    Returns where each piece begins, both hashes of its windows in order, and whether one of them may stand in it twice.
+    The cuts depend on the words alone, so copies of a passage are cut alike but for its ends.
+    """
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (doc[1:] != doc[:-1]) | (low[1:] != low[:-1])
+    place = np.arange(len(starts))
+    new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % MOST_JOINED == 0
+    begins = np.flatnonzero(new)
+    ends = np.append(begins[1:], len(starts))
+    piece = np.cumsum(new) - 1
+    marked = mix(own + piece.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    order = np.argsort(marked)
+    twice = np.zeros(len(begins), bool)
+    twice[piece[order[1:][marked[order[1:]] == marked[order[:-1]]]]] = True
+    return begins, span_hashes(own, begins, ends), span_hashes(second, begins, ends), twice
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, part, start) of each window whose words also start earlier: in a row with a smaller
-    (doc_id, part), nulls first, or earlier in the same one. start counts words from 0."""
+    """(doc_id, part, start, windows): neighbouring windows whose words also start earlier, each in a row with a
+    smaller (doc_id, part), nulls first, or earlier in the same one. start counts words from 0.
+
+    Neighbouring windows travel as one piece. Where a whole piece also stands earlier, so do all its windows. Only
+    the earliest copy of each different piece is compared by single windows, and only if another different piece
+    has the same lowest inner run, since equal windows have equal ones.
+    """
+    spark = docs.sparkSession
     sketch, bits = repeated_cells(docs, text_col, window)
     rows = docs.select(F.col(id_col).alias("doc_id"), text_part(F.col(text_col)).alias("part"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -105,23 +135,47 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_i
             for begin, _, data, offsets in groups(batch.column("text")):
                 hashes, first = word_hashes(data, offsets)
                 starts, low = marks(hashes, first, window)
-                starts = starts[estimated_repeated(low, sketch.value, bits)]
+                likely = estimated_repeated(low, sketch.value, bits)
+                starts, low = starts[likely], low[likely]
                 if not len(starts):
                     continue
                 doc = np.searchsorted(first, starts, "right") - 1
-                own = run_hashes(hashes, window)[starts]
-                # With a second hash of 32 bits, different windows don't meet by chance in corpora of any size.
-                check = run_hashes(mix(hashes), window)[starts].view(np.uint32)[::2].view(np.int32)
-                at = pa.array(doc + begin)
-                yield pa.record_batch(
-                    [pa.array(own.view(np.int64)), pa.array(check), batch.column("doc_id").take(at), batch.column("part").take(at), pa.array((starts - first[doc]).astype(np.int32))],
-                    ["words", "check", "doc_id", "part", "start"],
-                )
-
-    found = rows.mapInArrow(candidates, f"words long, check int, doc_id {kind}, part int, start int")
-    place = F.struct("doc_id", "part", "start")
-    earliest = found.groupBy("words", "check").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    return found.join(earliest, ["words", "check"]).where(~place.eqNullSafe(F.col("earliest"))).select("doc_id", "part", "start")
+                # With a second hash, different windows don't meet by chance in corpora of any size.
+                own, second = run_hashes(hashes, window)[starts], run_hashes(mix(hashes), window)[starts]
+                begins, piece, check, twice = pieces(own, second, low, doc, starts)
+                at = pa.array(doc[begins] + begin)
+                lists = pa.array(np.append(begins, len(starts)).astype(np.int32))
+                columns = {
+                    "piece": pa.array(piece.view(np.int64)),
+                    "check": pa.array(check.view(np.int32)[::2]),
+                    "low": pa.array(low[begins].view(np.int64)),
+                    "twice": pa.array(twice),
+                    "doc_id": batch.column("doc_id").take(at),
+                    "part": batch.column("part").take(at),
+                    "start": pa.array((starts - first[doc])[begins].astype(np.int32)),
+                    "words": pa.ListArray.from_arrays(lists, pa.array(own.view(np.int64))),
+                    "checks": pa.ListArray.from_arrays(lists, pa.array(second.view(np.int32)[::2])),
+                }
+                yield pa.record_batch(list(columns.values()), list(columns))
+
+    found = rows.mapInArrow(candidates, f"piece long, check int, low long, twice boolean, doc_id {kind}, part int, start int, words array<long>, checks array<int>")
+    place, folder = F.struct("doc_id", "part", "start"), f"{shared_folder(spark)}/repeats-{uuid.uuid4().hex}"
+    different = found.groupBy("piece", "check").agg(F.min(place).alias("earliest"), F.count("*").alias("n"), F.max("twice").alias("twice"), F.min("low").alias("low"))
+    different.write.parquet(f"{folder}/different")
+    different = spark.read.parquet(f"{folder}/different")
+    shared = different.groupBy("low").agg(F.count("*").alias("pieces")).where("pieces > 1").select("low", F.lit(True).alias("shared"))
+    asked = different.join(shared, "low", "left").select("piece", "check", "earliest", "n", (F.col("twice") | F.col("shared").isNotNull()).alias("open"))
+    met = found.select("piece", "check", "doc_id", "part", "start", "words", "checks").join(asked.where("n > 1 or open"), ["piece", "check"])
+    later = ~place.eqNullSafe(F.col("earliest"))
+    single = F.when(~later, F.arrays_zip("words", "checks"))
+    met = met.where(later | F.col("open")).select("doc_id", "part", "start", F.size("words").alias("windows"), single.alias("single"))
+    met.write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+    windows = met.where("single is not null").select("doc_id", "part", F.col("start").alias("first"), F.posexplode("single").alias("at", "window"))
+    windows = windows.select("doc_id", "part", (F.col("first") + F.col("at")).alias("start"), "window.words", "window.checks")
+    earliest = windows.groupBy("words", "checks").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    again = windows.join(earliest, ["words", "checks"]).where(later).select("doc_id", "part", "start", F.lit(1).alias("windows"))
+    return met.where("single is null").drop("single").unionByName(again)
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,7 +186,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     document: none of them makes another one's words repeats.
     """
     places = repeated_windows(docs, window, id_col, text_col)
-    by_doc = places.groupBy("doc_id", "part").agg(F.collect_set("start").alias("starts"))
+    by_doc = places.groupBy("doc_id", "part").agg(F.collect_set(F.struct("start", "windows")).alias("starts"))
     joined = beside(docs, by_doc, id_col, text_col)
     inner = docs.columns.index(text_col)
 
@@ -145,9 +199,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
                 words = (text.as_py() or "").encode().split()
                 gone = np.zeros(len(words) + 1, np.int64)
                 if starts.is_valid:
-                    at = starts.values.to_numpy()
+                    at, windows = (starts.values.field(k).to_numpy() for k in range(2))
                     np.add.at(gone, at, 1)
-                    np.add.at(gone, at + window, -1)
+                    np.add.at(gone, at + windows - 1 + window, -1)
                     covered = np.cumsum(gone[:-1]) > 0
                     kept.append(b" ".join(words[k] for k in np.flatnonzero(~covered)))
                     n_removed.append(int(covered.sum()))

@@ -300,3 +300,23 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text():
     encoder = Encoder(read_vocabulary(VOCABULARY), 1)
     assert list(encoder.encode(iter(odd))) == want
     assert list(encoder.encode(iter(odd))) == want
+
+
+def test_repeats_in_periodic_and_overlapping_texts(spark):
+    period = " ".join(["a b c"] * 60)
+    shared = " ".join(f"s{k}" for k in range(40))
+    rows = [(1, "x " * 90), (2, period), (3, f"one {shared} two"), (4, f"{period} three {shared}"), (5, f"four {shared[10:]} {period}"), (5, "x " * 30), (6, None), (7, shared)]
+    got = {(r.row.doc_id, r.row.text): r.kept_text for r in substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window=7).collect()}
+    order = sorted(rows, key=lambda r: r[0])
+    seen, starts = {}, {}
+    for doc, text in order:
+        words = (text or "").split()
+        for k in range(len(words) - 6):
+            seen.setdefault(tuple(words[k : k + 7]), []).append((doc, text, k))
+    for places in seen.values():
+        # The two texts with the id 5 share no window with each other alone, so their order doesn't matter.
+        for doc, text, k in sorted(places, key=lambda p: (p[0], p[2]))[1:]:
+            starts.setdefault((doc, text), set()).add(k)
+    for doc, text in rows:
+        gone = {k + j for k in starts.get((doc, text), ()) for j in range(7)}
+        assert got[doc, text] == " ".join(w for k, w in enumerate((text or "").split()) if k not in gone)
