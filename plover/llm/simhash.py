@@ -14,7 +14,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +58,9 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id"
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")
-            found = np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64)
+            # One text at a time, as a copy of the whole batch would double the worker's memory.
+            texts = (t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.column("text"))
+            found = np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)
             yield pa.record_batch([batch.column("doc_id"), batch.column("part"), pa.array(found)], ["doc_id", "part", "fingerprint"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), text_part(F.col(text_col)).alias("part"), F.col(text_col).alias("text"))

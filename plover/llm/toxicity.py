@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.llm.rows import beside, read_table, text_part
+from plover.llm.rows import read_table, text_part
 from plover.llm.texts import BYTE_VALUES, groups, mix, span_hashes, word_bounds
 
 FEATURE_BITS = 20
@@ -106,34 +106,41 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return weights
 
 
-def toxicity(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, part, score) of each row, from 0 to 1; null and empty texts have what the bias alone gives."""
+def scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The score of each text, from 0 to 1."""
+    matters, sums = weights != 0, np.full(len(texts), weights[-1])
+    for begin, end, data, offsets in groups(texts):
+        row, own = features(data, offsets)
+        hit = matters[own]
+        both = np.unique((row[hit] << FEATURE_BITS) + own[hit])
+        sums[begin:end] += np.bincount(both >> FEATURE_BITS, weights[both & ((1 << FEATURE_BITS) - 1)], end - begin)
+    return 1 / (1 + np.exp(-np.clip(sums, -35, 35)))
+
+
+def text_score(text: Column, weights: np.ndarray) -> Column:
+    """The score of a text, from 0 to 1; null and empty texts have what the bias alone gives."""
     at = np.flatnonzero(weights)
-    sent = docs.sparkSession.sparkContext.broadcast((at, weights[at]))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text_part(F.col(text_col)).alias("part"), F.col(text_col).alias("text"))
+    sent = SparkSession.active().sparkContext.broadcast((at, weights[at]))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = np.zeros((1 << FEATURE_BITS) + 1)
         weights[sent.value[0]] = sent.value[1]
-        matters = weights != 0
-        for batch in batches:
-            sums = np.full(batch.num_rows, weights[-1])
-            for begin, end, data, offsets in groups(batch.column("text")):
-                row, own = features(data, offsets)
-                hit = matters[own]
-                both = np.unique((row[hit] << FEATURE_BITS) + own[hit])
-                sums[begin:end] += np.bincount(both >> FEATURE_BITS, weights[both & ((1 << FEATURE_BITS) - 1)], end - begin)
-            yield pa.record_batch([batch.column("doc_id"), batch.column("part"), pa.array(1 / (1 + np.exp(-np.clip(sums, -35, 35))))], ["doc_id", "part", "score"])
+        for texts in batches:
+            yield pa.array(scores(texts, weights))
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"doc_id {kind}, part int, score double")
+    return score(text)
+
+
+def toxicity(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, part, score) of each row; part tells rows apart that share an id or have none."""
+    text = F.col(text_col)
+    return docs.select(F.col(id_col).alias("doc_id"), text_part(text).alias("part"), text_score(text, weights).alias("score"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of docs that score below one half."""
-    bad = toxicity(docs, train(docs, labels, id_col, text_col), id_col, text_col).where("score >= 0.5")
-    bad = bad.select("doc_id", "part", F.lit(True).alias("toxic")).distinct()
-    return beside(docs, bad, id_col, text_col).where("toxic is null").select("row.*")
+    """The rows of docs that score below one half. Each is scored where it is read; no row is shuffled."""
+    return docs.where(text_score(F.col(text_col), train(docs, labels, id_col, text_col)) < 0.5)
 
 
 def toxicity_scores(spark, folder: str) -> DataFrame:
