@@ -1,5 +1,7 @@
-"""Command line: run the ingest, the history job or the metrics report.
+"""Command line: publish documents, run the ingest, the history job, all three in one, or the metrics report.
 
+    python -m plover publish --documents /data/posts --kafka broker:9092
+    python -m plover run     --documents /data/posts --log /data/messages --store /data/store --summaries /data/summaries --name 2026-03-01
     python -m plover ingest  --store /data/store --kafka broker:9092 [--max-offsets N] [--continuous]
     python -m plover ingest  --store /data/store --log /data/messages
     python -m plover history --store /data/store --summaries /data/summaries
@@ -39,11 +41,36 @@ def main(argv: list[str] | None = None) -> int:
     met = sub.add_parser("metrics", help="counts, extents, arrival rates, storage and analysis metrics")
     met.add_argument("--store", required=True)
     met.add_argument("--as-of", default=None, help="reference instant in UTC (default: now)")
+    for name, text in (("publish", "send documents to the three topics"), ("run", "publish, ingest and summarise; the same name resumes")):
+        job = sub.add_parser(name, help=text)
+        job.add_argument("--documents", required=True, help="files of post documents, each one JSON array")
+        job.add_argument("--json-lines", action="store_true", help="the files have one document a line")
+        target = job.add_mutually_exclusive_group(required=True)
+        target.add_argument("--kafka", help="Kafka bootstrap servers")
+        target.add_argument("--log", help="folder of a Parquet message log")
+        if name == "run":
+            for option in ("--store", "--summaries", "--name"):
+                job.add_argument(option, required=True)
     args = parser.parse_args(argv)
 
     from plover.plans.catalog import parquet_store
 
     spark = _session()
+    if args.job in ("publish", "run"):
+        from plover.operators.shapes import to_messages
+        from plover.plans.flow import run_from_documents
+        from plover.sources.messages import FileTransport, KafkaTransport
+        from plover.sources.store import ParquetStore
+        from plover.sources.tweet_files import read_tweets
+
+        documents = read_tweets(spark, args.documents, args.json_lines)
+        transport = KafkaTransport(args.kafka) if args.kafka else FileTransport(args.log)
+        if args.job == "publish":
+            transport.publish(to_messages(documents))
+        else:
+            summaries = ParquetStore(spark, args.summaries)
+            run_from_documents(documents, transport, parquet_store(spark, args.store), summaries, args.name).show(truncate=False)
+        return 0
     store = parquet_store(spark, args.store)
     if args.job == "ingest":
         from plover.sources.messages import FileTransport, KafkaTransport

@@ -44,7 +44,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _hadoop_fs(spark, path)
     stream = fs.open(p)
     try:
@@ -56,7 +56,7 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Write a one-line file beside ``path``, then rename it over ``path`` in one step."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -98,11 +98,11 @@ class ParquetStore:
 
     def _replaced(self) -> dict[str, str | dict]:
         """Where each table that was ever replaced is now, with the folders of batches that were rewritten since."""
-        return json.loads(_read_text(self.spark, self._pointer)) if path_exists(self.spark, self._pointer) else {}
+        return json.loads(read_text(self.spark, self._pointer)) if path_exists(self.spark, self._pointer) else {}
 
     def _point(self, change: Callable[[dict], dict]) -> None:
         with _POINTER_LOCK:
-            _write_text_atomically(self.spark, self._pointer, json.dumps(change(self._replaced())))
+            write_text_atomically(self.spark, self._pointer, json.dumps(change(self._replaced())))
 
     def _places(self, name: str) -> tuple[str, dict[str, list[int]]]:
         """The table's folder, and by folder the rewritten batches that are read from there instead."""

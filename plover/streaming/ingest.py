@@ -274,19 +274,19 @@ def run_ingest(
     for s in SHAPES:
         store.create_if_absent(s.table, s.table_schema)
     before = {s.table: store.read(s.table).count() for s in SHAPES}
-    rejected_before = {s.table: _count_rejects(spark, store, s) for s in SHAPES}
+    rejected_before = {s.table: count_rejects(spark, store, s) for s in SHAPES}
     queries = [start_ingest(spark, transport, store, s, available_now=available_now) for s in SHAPES]
     await_all(spark, queries)
     rows = []
     for s in SHAPES:
         after = store.read(s.table).count()
-        rejected = _count_rejects(spark, store, s) - rejected_before[s.table]
+        rejected = count_rejects(spark, store, s) - rejected_before[s.table]
         rows.append((s.table, before[s.table], after - before[s.table], rejected, after))
     schema = "table_name string, rows_before bigint, rows_accepted bigint, rows_rejected bigint, rows_after bigint"
     return spark.createDataFrame(rows, schema)
 
 
-def _count_rejects(spark: SparkSession, store: TableStore, shape: Shape) -> int:
+def count_rejects(spark: SparkSession, store: TableStore, shape: Shape) -> int:
     path = store.rejects_location(shape.table)
     if not path_exists(spark, path):
         return 0
