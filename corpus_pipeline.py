@@ -15,19 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from plover.llm import decontamination, packing, simhash, substrings, toxicity
 from plover.llm.rows import read_table, shared_folder
 
+#: Rows that a Python worker takes at a time. Texts can be long, and Spark and the worker each hold a whole batch.
+BATCH_ROWS = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to BATCH_ROWS, so that memory doesn't follow the length of texts."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learnt from the labels scores below one half."""
+    small_batches(spark)
     return toxicity.without_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
+    small_batches(spark)
     return simhash.one_of_each(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand earlier already."""
+    small_batches(spark)
     return substrings.deduplicated(docs)
 
 
@@ -38,6 +51,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each document's tokens among the packed sequences; TOKENIZER_DIR has the vocabulary."""
+    small_batches(spark)
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
