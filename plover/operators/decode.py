@@ -31,7 +31,7 @@ def _decode_schema(shape: Shape) -> T.StructType:
     return T.StructType(shape.value_schema.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
-def decode_messages(messages: DataFrame, shape: Shape) -> DataFrame:
+def decode_messages(messages: DataFrame, shape: Shape, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode the messages of one topic into the shape's typed columns.
 
     Output: ``topic, key, partition, offset, arrived_at`` (the message timestamp), the
@@ -39,7 +39,8 @@ def decode_messages(messages: DataFrame, shape: Shape) -> DataFrame:
     and ``reason`` (null for a message that can be stored). Values are read as UTF-8 with
     invalid bytes replaced; a field of the wrong type is null and marks the row corrupt;
     text that is not one JSON object leaves every field null and is corrupt; a null or
-    empty value is not corrupt but is rejected as empty.
+    empty value is not corrupt but is rejected as empty. Columns of messages named in
+    ``keep`` come along unchanged.
     """
     empty = F.col("value").isNull() | (F.length("value") == 0)
     # The repaired text is computed once, in its own projection, and reused three times.
@@ -49,6 +50,7 @@ def decode_messages(messages: DataFrame, shape: Shape) -> DataFrame:
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias(ARRIVED_AT),
+        *keep,
         empty.alias("_empty"),
         utf8_text("value").alias("_text"),
     )
@@ -63,7 +65,7 @@ def decode_messages(messages: DataFrame, shape: Shape) -> DataFrame:
     # them, such as valid() or a key check, then stay above it instead of being rewritten
     # into copies of the parse, so every message is parsed once.
     decoded = base.select(
-        "topic", "key", "partition", "offset", ARRIVED_AT, "_empty", "_text",
+        "topic", "key", "partition", "offset", ARRIVED_AT, *keep, "_empty", "_text",
         _once(opens.alias("_opens"), closes.alias("_closes"), parsed.alias("_d")),
     )
     not_object = ~F.col("_opens") | ~F.col("_closes") | F.col("_d").isNull()
@@ -73,7 +75,7 @@ def decode_messages(messages: DataFrame, shape: Shape) -> DataFrame:
         for c in shape.columns
     ]
     typed = decoded.select(
-        "topic", "key", "partition", "offset", ARRIVED_AT, _once(*fields, corrupt.alias("corrupt"), F.col("_empty"))
+        "topic", "key", "partition", "offset", ARRIVED_AT, *keep, _once(*fields, corrupt.alias("corrupt"), F.col("_empty"))
     )
     return typed.select(
         *[c for c in typed.columns if c != "_empty"],
@@ -110,7 +112,7 @@ def _field_value(parsed: Column, column) -> Column:
 
 def _too_long(shape: Shape) -> Column:
     checks = [F.coalesce(F.length(c) > w, F.lit(False)) for c, w in shape.widths.items()]
-    return reduce(lambda a, b: a | b, checks)
+    return reduce(lambda a, b: a | b, checks, F.lit(False))
 
 
 def _missing_key(shape: Shape) -> Column:
