@@ -78,6 +78,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRAINING_ROWS)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "doc_id")
 
+    bias = np.int32(1 << FEATURE_BITS).tobytes()
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end, data, offsets in groups(batch.column("text")):
@@ -85,12 +87,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                 both = np.unique((row << FEATURE_BITS) + own)
                 parts = np.split((both & ((1 << FEATURE_BITS) - 1)).astype(np.int32), np.searchsorted(both >> FEATURE_BITS, np.arange(1, end - begin)))
                 columns = [batch.column(c).slice(begin, end - begin) for c in ("doc_id", "label")]
-                yield pa.record_batch([*columns, pa.array([p.tobytes() for p in parts], pa.binary())], ["doc_id", "label", "features"])
+                yield pa.record_batch([*columns, pa.array([p.tobytes() + bias for p in parts], pa.binary())], ["doc_id", "label", "features"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bias = np.array([1 << FEATURE_BITS])
-        examples = [
-            (np.concatenate([np.frombuffer(own.as_buffer(), np.int32), bias]), int(label.as_py()))
+        examples = [  # read where they are, as copies would stay with the worker
+            (np.frombuffer(own.as_buffer(), np.int32), int(label.as_py()))
             for batch in batches for label, own in zip(batch.column("label"), batch.column("features"))
         ]
         found = learn(examples)
