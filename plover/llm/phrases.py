@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plover.llm.bitmaps import SEGMENT_BITS, SEGMENTS, by_segment, is_set, merged
+from plover.llm.bitmaps import SEGMENT_BITS, SEGMENTS, in_segments, is_set, merged
 from plover.llm.rows import read_table
 from plover.llm.texts import BYTE_VALUES, groups, mix, ranges, span_hashes, word_bounds
 
@@ -88,16 +88,15 @@ def _allowed(phrases: Phrases, length: int, proposed: np.ndarray | None, bits: i
 def _cells(docs: DataFrame, bits: int, longest: int) -> DataFrame:
     """The bit of each phrase in (language, text) rows that is shorter than the longest ones."""
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             language = _language_hashes(batch.column("language"))
             for begin, end, data, offsets in groups(batch.column("text")):
                 found = Phrases(data, offsets, language[begin:end], longest - 1)
                 own = [h[w] >> np.uint64(64 - bits) for h, w in zip(found.hashes, found.whole)]
-                if sum(map(len, own)):
-                    yield by_segment(np.sort(np.concatenate(own)))
+                yield np.concatenate(own)
 
-    return docs.select("language", "text").mapInArrow(cells, SEGMENTS)
+    return docs.select("language", "text").mapInArrow(lambda batches: in_segments(cells(batches), SAMPLE_COUNT), SEGMENTS)
 
 
 def _counted(docs: DataFrame, proposed, before, bits: int, longest: int) -> DataFrame:
@@ -167,7 +166,7 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, text_co
 def _whole_phrases(frequent: DataFrame, bits: int, longest: int) -> DataFrame:
     """The bits of frequent phrases themselves, without the shorter ones in them; those of full length have none."""
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             language = _language_hashes(batch.column("language"))
             for begin, end, data, offsets in groups(batch.column("text")):
@@ -175,9 +174,9 @@ def _whole_phrases(frequent: DataFrame, bits: int, longest: int) -> DataFrame:
                 first, n = np.unique(found.text, return_index=True, return_counts=True)[1:]
                 own = [found.hashes[k - 1][first[n == k]] >> np.uint64(64 - bits) for k in range(1, longest) if (n == k).any()]
                 if own:
-                    yield by_segment(np.sort(np.concatenate(own)))
+                    yield np.concatenate(own)
 
-    return frequent.mapInArrow(cells, SEGMENTS)
+    return frequent.mapInArrow(lambda batches: in_segments(cells(batches), 1), SEGMENTS)
 
 
 def _with_count(rows: DataFrame, counts: DataFrame, common: DataFrame, part: str, name: str) -> DataFrame:

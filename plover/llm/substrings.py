@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plover.llm.bitmaps import SEGMENT_BITS, SEGMENTS, by_segment, is_set, merged
+from plover.llm.bitmaps import SEGMENT_BITS, SEGMENTS, in_segments, is_set, merged
 from plover.llm.rows import beside, read_table, shared_folder, text_part, with_text
 from plover.llm.texts import groups, lowest, mix, ranges, run_hashes, span_hashes, word_hashes
 
@@ -71,25 +71,12 @@ def repeated_cells(docs: DataFrame, text_col: str, window: int, units: Callable
     """
     bits = sketch_bits(docs, text_col)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """This partition's counts, up to two, as the cell once or twice."""
-        held: list[np.ndarray] = []
-
-        def sketch() -> pa.RecordBatch:
-            own = np.sort(np.concatenate([cells(v, bits).ravel() for v in held]))
-            own = own[(np.arange(len(own)) < 2) | (own != np.roll(own, 2))]
-            held.clear()
-            return by_segment(own)
-
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for _, _, data, offsets in groups(batch.column(0)):
-                held.append(chosen_runs(*units(data, offsets), window))
-                if sum(map(len, held)) > 1 << 21:
-                    yield sketch()
-        if held:
-            yield sketch()
+                yield cells(chosen_runs(*units(data, offsets), window), bits).ravel()
 
-    parts = docs.select(text_col).mapInArrow(count, SEGMENTS)
+    parts = docs.select(text_col).mapInArrow(lambda batches: in_segments(count(batches), 2), SEGMENTS)
     return docs.sparkSession.sparkContext.broadcast(merged(parts, SKETCH_ROWS << bits, 2)), bits
 
 

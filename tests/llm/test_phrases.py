@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from plover.llm import phrases
+from plover.llm import bitmaps, phrases
 
 COLUMNS = "doc_id long, text string, lang string, phrase string, n long"
 
@@ -70,3 +71,21 @@ def test_no_phrases(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "a b", None)], "doc_id long, text string, lang string")
     assert phrases.collocations(docs).count() == 0
     assert phrases.collocations(docs.where("false")).count() == 0
+
+
+def test_rows_of_proposals_do_not_follow_the_texts(spark):
+    """A task names its cells in one row for each segment, not in one for each segment and run of texts."""
+    rnd = random.Random(5)
+    texts = [" ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(20_000)) for _ in range(24)]  # 3.4 MB of made-up words
+    docs = spark.createDataFrame([("en", t) for t in texts], "language string, text string").coalesce(1)
+    assert phrases._cells(docs, bitmaps.SEGMENT_BITS + 2, 3).count() == 4
+
+
+def test_cells_add_up_over_rows_of_any_size(spark):
+    rng = np.random.default_rng(8)
+    cells, size = rng.integers(0, 3 << bitmaps.SEGMENT_BITS, 3_000_000).astype(np.uint64), 3 << bitmaps.SEGMENT_BITS
+    cuts = np.split(cells, [5, 6, 900, 2_500_000])
+    rows = [(s, bytearray(c)) for run in cuts for b in bitmaps.in_segments(iter([run]), 2) for s, c in zip(*(b.column(k).to_pylist() for k in range(2)))]
+    # Rows name a cell twice at most, which is all that matters for a least count of two.
+    found = bitmaps.merged(spark.createDataFrame(rows, bitmaps.SEGMENTS), size, 2)
+    assert (np.unpackbits(found) == (np.bincount(cells.astype(np.int64), minlength=size) >= 2)).all()
