@@ -3,12 +3,14 @@
 A paragraph names a licence family if it holds one of its phrases, its name alone on a line, its
 SPDX tag, or enough word triples of a paragraph of its full text or header. Of the other
 paragraphs, a sparse logistic regression for each family tells which read like a licence all the
-same: those that score above a threshold, as a whole or by one line, are of unknown licence.
+same: those that score above a threshold, as a whole or by one line, are of unknown licence. The
+threshold goes by the scores of all paragraphs.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plover.llm.rows import read_table
+from plover.llm.rows import read_table, shared_folder
 from plover.llm.texts import BYTE_VALUES, groups, ranges, run_hashes, span_hashes, word_bounds
 from plover.llm.toxicity import FEATURE_BITS, LOWER, PARTS_WORDS, features, learn
 
@@ -66,10 +68,10 @@ SPDX = re.compile(r"SPDX-License-Identifier:([^\n]*)", re.IGNORECASE)
 IDENTIFIERS = {"apache-2.0": "apache-2", "mit": "mit", "gpl": "gpl-", "cc-by-nc": "cc-by-nc", "cc-by-sa": "cc-by-sa", "cc-by": "cc-by-", "bsd": "bsd-"}
 #: Triples that a paragraph of a full text needs to be told by them.
 LEAST_TRIPLES = 8
-#: Documents whose paragraphs stand for ordinary text at most, and changed copies of each notice to learn from.
-ORDINARY_DOCUMENTS, COPIES = 300, 60
-#: The share of ordinary paragraphs that may score as high as the threshold.
-FALSE_ALARMS = 0.001
+#: Lines that stand for ordinary text at most, from anywhere in any document, and changed copies of each notice to learn from.
+ORDINARY_LINES, COPIES = 3000, 60
+#: The share of paragraphs without a known licence that may score above the threshold, and steps of a score that it is told by.
+FALSE_ALARMS, SCORE_STEPS = 0.001, 64
 LEAST_SHARED = 0.5
 LINE = 10
 
@@ -163,8 +165,8 @@ def _by_paragraph(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
-def train(ordinary: list[str]) -> tuple[np.ndarray, float]:
-    """A row of weights for each family, the bias last, and the threshold, given ordinary paragraphs."""
+def train(ordinary: list[str]) -> np.ndarray:
+    """A row of weights for each family, the bias last, given ordinary lines."""
     rng, notices, family = np.random.default_rng(6), [], []
     for k, name in enumerate(FAMILIES):
         for notice in NOTICES[name]:
@@ -175,10 +177,18 @@ def train(ordinary: list[str]) -> tuple[np.ndarray, float]:
         family += [k] * len(full_texts()[name])
     ordinary = [t for t in ordinary if t.strip() and not names_licence(t)]
     positive, negative = _by_paragraph(notices), _by_paragraph(ordinary)
-    learnt, rest = negative[::2], negative[1::2]
-    weights = np.stack([learn([(x, int(f == k)) for x, f in zip(positive, family)] + [(x, 0) for x in learnt]) for k in range(len(FAMILIES))])
-    scores = [weights[:, x].sum(axis=1).max() for x in rest]
-    return weights, max(0.0, float(np.quantile(scores, 1 - FALSE_ALARMS))) if scores else 0.0
+    return np.stack([learn([(x, int(f == k)) for x, f in zip(positive, family)] + [(x, 0) for x in negative]) for k in range(len(FAMILIES))])
+
+
+def threshold(scanned: DataFrame) -> float:
+    """The least score, 0 or more, that no more than FALSE_ALARMS of all paragraphs in n_scored lie above; `scores` has those above 0."""
+    allowed = FALSE_ALARMS * (scanned.agg(F.sum("n_scored")).first()[0] or 0)
+    steps = scanned.select(F.explode("scores").alias("score")).groupBy(F.ceil(F.col("score") * SCORE_STEPS).alias("step")).count()
+    for step, n in sorted(steps.collect(), reverse=True):  # as many rows as scores have steps
+        allowed -= n
+        if allowed < 0:
+            return step / SCORE_STEPS
+    return 0.0
 
 
 def licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,9 +196,8 @@ def licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     paragraph names one, and the paragraphs of unknown licence. Null and empty texts have none."""
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    sample = rows.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id")).limit(ORDINARY_DOCUMENTS)
-    lines = sample.select(F.explode(F.slice(F.split("text", "\n"), 1, 20)).alias("line"))  # for learning alone
-    weights, threshold = train([r["line"] for r in lines.collect()])
+    lines = rows.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where("line != ''")
+    weights = train([r["line"] for r in lines.orderBy(F.xxhash64("doc_id", "line"), "line").limit(ORDINARY_LINES).collect()])
     at = np.flatnonzero(weights.any(axis=0))
     sent = spark.sparkContext.broadcast((at, weights[:, at]))
 
@@ -199,16 +208,18 @@ def licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         bias = own_weights[:, place[-1]] if place[-1] >= 0 else np.zeros(len(FAMILIES))
 
         def score(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-            """The highest score of any family for each stretch of text."""
+            """The highest score of any family for each stretch of text; the lowest there is without a word."""
             row, own = features(data, bounds)
             hit = place[own] >= 0
             both = np.unique((row[hit] << FEATURE_BITS) + own[hit])
             at, feature = both >> FEATURE_BITS, place[both & ((1 << FEATURE_BITS) - 1)]
-            return np.max([np.bincount(at, w[feature], len(bounds) - 1) + b for w, b in zip(own_weights, bias)], axis=0)
+            best = np.max([np.bincount(at, w[feature], len(bounds) - 1) + b for w, b in zip(own_weights, bias)], axis=0)
+            return np.where(np.bincount(row, minlength=len(bounds) - 1) > 0, best, -np.inf)
 
         for batch in batches:
             found: list[set[str]] = [set() for _ in range(batch.num_rows)]
-            notices, unknown = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            notices, unknown, scored = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
+            likely: list[list[float]] = [[] for _ in range(batch.num_rows)]
             for begin, _, data, offsets in groups(batch.column("text")):
                 lines, bounds = lines_and_paragraphs(data, offsets)
                 doc = begin + np.searchsorted(offsets, bounds[:-1], "right") - 1
@@ -219,17 +230,23 @@ def licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                         notices[doc[k]] += 1
                 scores = score(data, bounds)
                 np.maximum.at(scores, np.searchsorted(bounds, lines[:-1], "right") - 1, score(data, lines))
-                is_unknown = scores > threshold
-                is_unknown[known[:, 0]] = False
-                is_unknown[known[known[:, 1] < 0, 0]] = True
-                np.add.at(unknown, doc[is_unknown], 1)
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array([sorted(f) for f in found], pa.list_(pa.string())), pa.array(notices), pa.array(unknown)],
-                ["doc_id", "licences", "n_notices", "n_unknown"],
-            )
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"doc_id {kind}, licences array<string>, n_notices long, n_unknown long")
+                scores[known[:, 0]] = -np.inf
+                np.add.at(scored, doc[np.isfinite(scores)], 1)
+                for k in np.flatnonzero(scores > 0):
+                    likely[doc[k]].append(float(scores[k]))
+                np.add.at(unknown, doc[np.unique(known[known[:, 1] < 0, 0])], 1)
+            columns = {
+                "doc_id": batch.column("doc_id"), "licences": pa.array([sorted(f) for f in found], pa.list_(pa.string())), "n_notices": pa.array(notices),
+                "n_tagged": pa.array(unknown), "n_scored": pa.array(scored), "scores": pa.array(likely, pa.list_(pa.float64())),
+            }
+            yield pa.record_batch(list(columns.values()), list(columns))
+
+    kind, file = rows.schema["doc_id"].dataType.simpleString(), f"{shared_folder(spark)}/licences-{uuid.uuid4().hex}"
+    rows.mapInArrow(scan, f"doc_id {kind}, licences array<string>, n_notices long, n_tagged long, n_scored long, scores array<double>").write.parquet(file)
+    scanned = spark.read.parquet(file)
+    least = threshold(scanned)
+    above = F.size(F.filter("scores", lambda score: score > least))
+    return scanned.select("doc_id", "licences", "n_notices", (F.col("n_tagged") + above).alias("n_unknown"))
 
 
 def licence_scan(spark, folder: str) -> DataFrame:

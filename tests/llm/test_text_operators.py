@@ -257,6 +257,12 @@ def test_licences_by_text_header_tag_and_name(spark, docs):
     assert got[1100].licences == ["apache-2.0", "mit"] and (got[1101].licences, got[1101].n_unknown) == ([], 1)
 
 
+def test_unknown_licences_are_told_by_all_paragraphs(spark):
+    """Made-up rows with the scores of their paragraphs: any row can raise the threshold, not only the first ones."""
+    of = lambda high: spark.range(4000).select(F.lit(1).alias("n_scored"), F.when(F.col("id") >= 4000 - high, F.array(F.lit(5.0) + F.col("id") % 2)).otherwise(F.array().cast("array<double>")).alias("scores"))
+    assert [licences.threshold(of(high)) for high in (0, 4, 6, 40)] == [0, 0, 5, 6]
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
