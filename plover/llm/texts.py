@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Texts are taken together up to so many bytes, so that memory doesn't follow the batch size.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 #: Space and the control characters from tab to carriage return separate words.
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BASE = 0x9E3779B97F4A7C15
