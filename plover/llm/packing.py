@@ -78,8 +78,25 @@ def plan(pieces: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
+def numbered(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Add the task, and each piece's place among those of its length that the task has."""
+    so_far, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+    for batch in batches:
+        lengths = batch.column("length").to_numpy()
+        order = np.argsort(lengths, kind="stable")
+        counts = np.bincount(lengths, minlength=capacity + 1)
+        place = np.empty_like(lengths)
+        place[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts, counts)
+        place += so_far[lengths]
+        so_far += counts
+        yield pa.record_batch([*batch.columns, pa.array(np.full(len(place), task)), pa.array(place)], [*batch.schema.names, "task", "place"])
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): each text's ids, cut only where they exceed the capacity."""
+    """(doc_id, piece, start, length, ids_crc32, task, place): each text's ids, cut only where they exceed the capacity.
+
+    Texts are encoded and pieces numbered in one pass, so that each core has one worker with an encoder in memory.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -95,30 +112,16 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, i
             row, *columns = np.array(found, np.int64).reshape(-1, 5).T
             yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), *(pa.array(c) for c in columns)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return rows.mapInArrow(cut, f"doc_id {kind}, piece long, start long, length long, ids_crc32 long")
-
+    return rows.mapInArrow(lambda batches: numbered(cut(batches), capacity), f"doc_id {kind}, piece long, start long, length long, ids_crc32 long, task long, place long")
 
-def ranked(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add each piece's rank among those of its length, counted from 0, without gathering a length in one task."""
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            order = np.argsort(lengths, kind="stable")
-            counts = np.bincount(lengths, minlength=capacity + 1)
-            place = np.empty_like(lengths)
-            place[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts, counts)
-            place += so_far[lengths]
-            so_far += counts
-            yield pa.record_batch([*batch.columns, pa.array(np.full(len(place), task)), pa.array(place)], [*batch.schema.names, "task", "place"])
-
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    numbered = pieces.mapInArrow(number, f"{columns}, task long, place long").checkpoint()
-    of_task = numbered.groupBy("length", "task").agg(F.count("*").alias("n"))
+def ranked(pieces: DataFrame) -> DataFrame:
+    """Each piece's rank among those of its length, counted from 0, in place of task and place; no task gathers a length."""
+    pieces = pieces.checkpoint()
+    of_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = of_task.select("length", "task", before.alias("before"))
-    return numbered.join(offsets, ["length", "task"]).select(*pieces.columns, (F.col("before") + F.col("place")).alias("rank"))
+    return pieces.join(offsets, ["length", "task"]).select(*pieces.columns[:-2], (F.col("before") + F.col("place")).alias("rank"))
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,7 +130,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
     Every row counts, those that are equal or have no id too. Null and empty texts are the end id alone.
     """
     spark = docs.sparkSession
-    pieces = ranked(token_pieces(docs, read_vocabulary(tokenizer_path), capacity, end_id, id_col, text_col), capacity).checkpoint()
+    pieces = ranked(token_pieces(docs, read_vocabulary(tokenizer_path), capacity, end_id, id_col, text_col)).checkpoint()
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # a row for each length up to capacity
     sent = spark.sparkContext.broadcast(plan(counts, capacity))
 

@@ -148,6 +148,15 @@ def test_packing_and_token_files(spark, docs, texts, scratch):
         assert r.doc_id not in ids or bytes(r.ids) == ids[r.doc_id].tobytes()
 
 
+def test_pieces_are_encoded_and_numbered_by_one_worker(docs, texts):
+    pieces = packing.token_pieces(docs, packing.read_vocabulary(VOCABULARY), 256, 1, "doc_id", "text")
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    ranks = {}
+    for row in packing.ranked(pieces).collect():
+        ranks.setdefault(row.length, []).append(row["rank"])
+    assert all(sorted(own) == list(range(len(own))) for own in ranks.values())
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 32])
 def test_packed_ids_come_back_from_anywhere(width):
     ids = np.random.default_rng(width).integers(0, 2**width, 70_001, np.uint64).astype(np.uint32)
