@@ -10,7 +10,6 @@ neighbouring windows travel together, and equal runs of them are compared once.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plover.llm.bitmaps import SEGMENT_BITS, SEGMENTS, in_segments, is_set, merged
-from plover.llm.rows import beside, read_table, shared_folder, text_part, with_text
+from plover.llm.rows import beside_matches, read_table, stored, text_part, with_text
 from plover.llm.texts import groups, lowest, mix, ranges, run_hashes, span_hashes, word_hashes
 
 WINDOW = 20
@@ -112,7 +111,6 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_i
     the earliest copy of each different piece is compared by single windows, and only if another different piece
     has the same lowest inner run, since equal windows have equal ones.
     """
-    spark = docs.sparkSession
     sketch, bits = repeated_cells(docs, text_col, window)
     rows = docs.select(F.col(id_col).alias("doc_id"), text_part(F.col(text_col)).alias("part"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -146,18 +144,15 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_i
                 yield pa.record_batch(list(columns.values()), list(columns))
 
     found = rows.mapInArrow(candidates, f"piece long, check int, low long, twice boolean, doc_id {kind}, part int, start int, words array<long>, checks array<int>")
-    place, folder = F.struct("doc_id", "part", "start"), f"{shared_folder(spark)}/repeats-{uuid.uuid4().hex}"
+    place = F.struct("doc_id", "part", "start")
     different = found.groupBy("piece", "check").agg(F.min(place).alias("earliest"), F.count("*").alias("n"), F.max("twice").alias("twice"), F.min("low").alias("low"))
-    different.write.parquet(f"{folder}/different")
-    different = spark.read.parquet(f"{folder}/different")
+    different = stored(different, "different")
     shared = different.groupBy("low").agg(F.count("*").alias("pieces")).where("pieces > 1").select("low", F.lit(True).alias("shared"))
     asked = different.join(shared, "low", "left").select("piece", "check", "earliest", "n", (F.col("twice") | F.col("shared").isNotNull()).alias("open"))
     met = found.select("piece", "check", "doc_id", "part", "start", "words", "checks").join(asked.where("n > 1 or open"), ["piece", "check"])
     later = ~place.eqNullSafe(F.col("earliest"))
     single = F.when(~later, F.arrays_zip("words", "checks"))
-    met = met.where(later | F.col("open")).select("doc_id", "part", "start", F.size("words").alias("windows"), single.alias("single"))
-    met.write.parquet(f"{folder}/met")
-    met = spark.read.parquet(f"{folder}/met")
+    met = stored(met.where(later | F.col("open")).select("doc_id", "part", "start", F.size("words").alias("windows"), single.alias("single")), "met")
     windows = met.where("single is not null").select("doc_id", "part", F.col("start").alias("first"), F.posexplode("single").alias("at", "window"))
     windows = windows.select("doc_id", "part", (F.col("first") + F.col("at")).alias("start"), "window.words", "window.checks")
     earliest = windows.groupBy("words", "checks").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
@@ -174,7 +169,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     """
     places = repeated_windows(docs, window, id_col, text_col)
     by_doc = places.groupBy("doc_id", "part").agg(F.collect_set(F.struct("start", "windows")).alias("starts"))
-    joined = beside(docs, by_doc, id_col, text_col)
+    joined = beside_matches(docs, by_doc, id_col, text_col)
     inner = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

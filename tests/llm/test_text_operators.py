@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from plover.llm import decontamination, embeddings, language_model, licences, packing, simhash, substrings, suffixes, token_files, toxicity
+from plover.llm import decontamination, embeddings, language_model, licences, packing, rows, simhash, substrings, suffixes, token_files, toxicity
 
 SCHEMA = "doc_id long, text string, start string, words int, part string, n_chars long"
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -195,6 +195,15 @@ def test_scores_count_every_word_pair(docs, texts, monkeypatch, common, segment_
     assert np.mean(near) > 0.9
 
 
+def test_rows_beside_their_matches(spark, docs):
+    """Texts of rows without a match stay where they are; the rows are those of the plain join, copies and nulls too."""
+    found = docs.where("doc_id is null or doc_id % 5 = 0").select("doc_id", rows.text_part(F.col("text")).alias("part")).distinct().withColumn("seen", F.lit(True))
+    joins = [f(docs, found, "doc_id", "text") for f in (rows.beside, rows.beside_matches)]
+    want, got = (Counter(map(str, x.collect())) for x in joins)
+    assert got == want
+    assert "Union" in joins[1]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
