@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,17 +140,29 @@ def _sorted(rows: DataFrame) -> tuple[np.ndarray, ...]:
     return keys[order], *(table.iloc[:, k].to_numpy(np.int64)[order] for k in range(1, table.shape[1]))
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
-    """The segment and the columns of each row; those of a segment follow each other."""
+def _rows(batches: Iterator[pa.RecordBatch], key: str = "segment") -> Iterator[tuple[int, dict]]:
+    """The key and the columns of each row; those of a key follow each other."""
     for batch in batches:
-        for k, segment in enumerate(batch.column("segment").to_pylist()):
-            yield segment, {name: batch.column(name)[k] for name in batch.schema.names}
+        for k, own in enumerate(batch.column(key).to_pylist()):
+            yield own, {name: batch.column(name)[k] for name in batch.schema.names}
 
 
 def _array(value: pa.Scalar, kind: type) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), kind) if value.is_valid else np.zeros(0, kind)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The lowest byte of each number, then the next one of each, and so on: small numbers compress well like that."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(value: pa.Scalar, kind: type) -> np.ndarray:
+    if not value.is_valid:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(value.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each gram once, in order, with the sum of its counts."""
     order = np.argsort(grams)
@@ -170,8 +183,10 @@ def pair_segments(learnt: DataFrame, common, segments: int, least: float) -> Dat
             for side in zip(*held):
                 grams, n = np.unique(np.concatenate(side), return_counts=True)
                 edges = np.searchsorted(segment_of(grams, segments), np.arange(segments + 1))
-                for own in (grams, n.astype(np.uint32)):
-                    columns.append(pa.array([own[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()))
+                spans = list(zip(edges[:-1], edges[1:]))
+                # Grams are sorted, so the steps between them are smaller numbers.
+                columns.append(pa.array([packed(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()))
+                columns.append(pa.array([packed(n[a:b].astype(np.uint32)) for a, b in spans], pa.binary()))
             held.clear()
             return pa.record_batch([pa.array(np.arange(segments, dtype=np.int32)), *columns], ["segment", "pairs", "pair_counts", "words", "word_counts"])
 
@@ -190,7 +205,7 @@ def pair_segments(learnt: DataFrame, common, segments: int, least: float) -> Dat
 
         def done() -> pa.RecordBatch:
             (both, n), (words, n_words) = (
-                _summed(np.concatenate([_array(r[k], np.uint64) for r in held]), np.concatenate([_array(r[c], np.uint32) for r in held]).astype(np.int64))
+                _summed(np.concatenate([np.cumsum(unpacked(r[k], np.uint64), dtype=np.uint64) for r in held]), np.concatenate([unpacked(r[c], np.uint32) for r in held]).astype(np.int64))
                 for k, c in (("pairs", "pair_counts"), ("words", "word_counts"))
             )
             often = n >= least
@@ -198,7 +213,7 @@ def pair_segments(learnt: DataFrame, common, segments: int, least: float) -> Dat
             held.clear()
             return pa.record_batch([pa.array([now], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in parts)], ["segment", "bits", "words", "word_counts", "pairs", "pair_counts"])
 
-        for segment, row in _segments(batches):
+        for segment, row in _rows(batches):
             if held and segment != now:
                 yield done()
             now = segment
@@ -235,38 +250,52 @@ def scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_co
     sums = ["n_tokens", "n_known", "base_score", "score"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of several documents each: what is known of them here, and the pairs to look up in a segment.
+        """For each run of documents a row with what is known of them here, and one for each segment with the pairs to look up there.
 
-        A pair comes with the frequency of its second word, or with that word's hash if it is uncommon.
+        A pair comes with the count of its second word, or with that word's hash if it is uncommon. Documents go by
+        their place in the run. A run's number is made of the task and what it has put out, so rows must come in the
+        same order if a task is repeated, as those of files do.
         """
+        run = TaskContext.get().partitionId() << 32
         for batch in batches:
             held: list[tuple[np.ndarray, ...]] = []
-
-            def done() -> pa.RecordBatch:
-                doc, grams, words, shares = (np.concatenate(x) for x in zip(*held))
-                held.clear()
+            known_here: list[np.ndarray] = []
+            since = 0
+
+            def done(end: int) -> Iterator[pa.RecordBatch]:
+                nonlocal run, since
+                sums = np.concatenate(known_here, axis=1)
+                lists = (pa.ListArray.from_arrays(pa.array([0, end - since], pa.int32()), batch.column(c).slice(since, end - since)) for c in ("doc_id", "part"))
+                home = [pa.array([run % segments], pa.int32()), pa.array([3], pa.int32()), pa.array([run], pa.int64()), *lists]
+                yield pa.record_batch([*home, *(pa.array([x], pa.binary()) for x in (None, None, sums.tobytes(), None))], names)
+                doc, grams, words, counts = (np.concatenate(x) for x in zip(*held))
                 # Uncommon words follow the common ones of their segment.
                 place = (segment_of(grams, segments) * np.uint64(2) + (words != 0)).astype(np.min_scalar_type(2 * segments))
                 order = np.argsort(place, kind="stable")
-                place, doc, grams, words, shares = (x[order] for x in (place, doc, grams, words, shares))
+                place, doc, grams, words, counts = (x[order] for x in (place, doc - since, grams, words, counts))
                 new_place = np.concatenate([[True], place[1:] != place[:-1]])[: len(place)]
                 starts = np.flatnonzero(new_place | np.concatenate([[True], doc[1:] != doc[:-1]])[: len(place)])
                 edges = np.append(np.flatnonzero(new_place), len(place))
-                lists = pa.array(np.append(np.searchsorted(starts, edges[:-1]), len(starts)).astype(np.int32))
-                lengths, at = np.diff(np.append(starts, len(place))).astype(np.int32), pa.array(doc[starts])
-                inside = lists.to_numpy()
-                spans = list(zip(edges[:-1].tolist(), edges[1:].tolist()))
+                lengths, docs_here = np.diff(np.append(starts, len(place))).astype(np.uint32), doc[starts].astype(np.uint32)
+                inside = np.searchsorted(starts, edges)
+                spans, of_docs = list(zip(edges[:-1].tolist(), edges[1:].tolist())), list(zip(inside[:-1].tolist(), inside[1:].tolist()))
                 uncommon = place[edges[:-1]] % 2 == 1
-                return pa.record_batch(
+                columns = [
+                    [packed(np.diff(docs_here[a:b], prepend=np.uint32(0))) for a, b in of_docs],
+                    [packed(lengths[a:b]) for a, b in of_docs],
+                    [grams[a:b].astype(np.uint32).tobytes() for a, b in spans],
+                    [words[a:b].tobytes() if rare else packed(counts[a:b]) for (a, b), rare in zip(spans, uncommon)],
+                ]
+                yield pa.record_batch(
                     [
-                        pa.array((place[edges[:-1]] // 2).astype(np.int32)), pa.array(1 + uncommon.astype(np.int32)),
-                        *(pa.ListArray.from_arrays(lists, batch.column(c).take(at)) for c in ("doc_id", "part")),
-                        pa.array([lengths[a:b].tobytes() for a, b in zip(inside[:-1], inside[1:])], pa.binary()),
-                        pa.array([grams[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
-                        pa.array([(words if rare else shares)[a:b].tobytes() for (a, b), rare in zip(spans, uncommon)], pa.binary()),
+                        pa.array((place[edges[:-1]] // 2).astype(np.int32)), pa.array(1 + uncommon.astype(np.int32)), pa.array(np.full(len(spans), run)),
+                        *(pa.nulls(len(spans), pa.list_(batch.column(c).type)) for c in ("doc_id", "part")), *(pa.array(c, pa.binary()) for c in columns),
                     ],
                     names,
                 )
+                held.clear()
+                known_here.clear()
+                run, since = run + 1, end
 
             for begin, end, data, offsets in groups(batch.column("text")):
                 own, first = tokens(data, offsets)
@@ -280,54 +309,68 @@ def scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_co
                 # Each word stands once before another one, the end before the first.
                 logs = np.where(known, -np.log10(exact + PRIOR)[at], 0)
                 logs[here] += np.log10(seen[here] + PRIOR * share[at[here]])
-                of_docs = [np.diff(first), *(np.bincount(row, w, n_docs) for w in (known, np.where(known, np.log10(share)[at], 0), logs))]
-                yield pa.record_batch(
-                    [
-                        pa.array([int(segment_of(mix(own[:1] + np.uint64(len(own))), segments)[0])], pa.int32()), pa.array([3], pa.int32()),
-                        *(pa.ListArray.from_arrays(pa.array([0, n_docs], pa.int32()), batch.column(c).slice(begin, n_docs)) for c in ("doc_id", "part")),
-                        pa.array([None], pa.binary()), pa.array([np.stack(of_docs).astype(np.float64).tobytes()], pa.binary()), pa.array([None], pa.binary()),
-                    ],
-                    names,
-                )
+                known_here.append(np.stack([np.diff(first), *(np.bincount(row, w, n_docs) for w in (known, np.where(known, np.log10(share)[at], 0), logs))]).astype(np.float64))
                 left = ~here
-                held.append((row[left] + begin, both[left], np.where(known, np.uint64(0), own)[left], share[at[left]].astype(np.float32)))
+                held.append((row[left] + begin, both[left], np.where(known, np.uint64(0), own)[left], exact[at[left]]))
                 if sum(len(x[0]) for x in held) > LOOKED_UP:
-                    yield done()
-            if sum(len(x[0]) for x in held):
-                yield done()
+                    yield from done(end)
+            if held:
+                yield from done(len(batch))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by segment, its part of the table first."""
+        """Rows come sorted by segment, its part of the table first. Each other row gives one row, however many documents it has."""
         now, bits, exact = None, np.zeros(1, np.uint8), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        for segment, row in _segments(batches):
+        for segment, row in _rows(batches):
             if segment != now:
                 now, bits, exact = segment, np.zeros(1, np.uint8), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
             step, grams = row["step"].as_py(), row["grams"]
             if step == 0:
                 bits, exact = _array(grams, np.uint8), (_array(row["words"], np.uint64), _array(row["sizes"], np.int64))
                 continue
-            ids, parts = row["doc_id"].values, row["part"].values
             if step == 3:
-                found = _array(grams, np.float64).reshape(4, -1)
+                found = grams.as_py()
             else:
-                sizes, seen = _array(row["sizes"], np.int32), stored_counts(bits, _array(grams, np.uint32).astype(np.uint64))
-                starts, zero = np.cumsum(sizes) - sizes, np.zeros(len(sizes))
+                sizes, seen = unpacked(row["sizes"], np.uint32).astype(np.int64), stored_counts(bits, _array(grams, np.uint32).astype(np.uint64))
+                starts = np.cumsum(sizes) - sizes
                 if step == 1:
-                    found = [zero, zero, zero, np.add.reduceat(np.log10(seen + PRIOR * _array(row["words"], np.float32)), starts)]
+                    share = ((unpacked(row["words"], np.int64) + 1) / base).astype(np.float32)
+                    found = np.add.reduceat(np.log10(seen + PRIOR * share), starts).tobytes()
                 else:
                     n = look_up(*exact, _array(row["words"], np.uint64))
                     share = (n + 1) / base
                     logs = np.log10(seen + PRIOR * share) - np.log10(n + PRIOR)
-                    found = [zero, *(np.add.reduceat(x, starts) for x in ((n > 0).astype(float), np.log10(share), logs))]
-            yield pa.record_batch([ids, parts, *(pa.array(x).cast(t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.float64(), pa.float64())))], ["doc_id", "part", *sums])
+                    found = np.stack([np.add.reduceat(x, starts) for x in ((n > 0).astype(float), np.log10(share), logs)]).tobytes()
+            same = ["run", "doc_id", "part", "docs"]
+            yield pa.record_batch([*(pa.array([row[c]], row[c].type) if row[c].is_valid else pa.nulls(1, row[c].type) for c in same), pa.array([found], pa.binary())], [*same, "sums"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by run, its documents first; the others have the last ones of their sums."""
+        ids = parts = total = None
+
+        def done() -> pa.RecordBatch:
+            return pa.record_batch([ids, parts, *(pa.array(x).cast(t) for x, t in zip(total, (pa.int64(), pa.int64(), pa.float64(), pa.float64())))], ["doc_id", "part", *sums])
+
+        for _, row in _rows(batches, "run"):
+            found = _array(row["sums"], np.float64)
+            if not row["docs"].is_valid:
+                if total is not None:
+                    yield done()
+                ids, parts, total = row["doc_id"].values, row["part"].values, found.reshape(4, -1).copy()
+            else:
+                at = np.cumsum(unpacked(row["docs"], np.uint32))
+                found = found.reshape(-1, len(at))
+                total[4 - len(found) :, at] += found
+        if total is not None:
+            yield done()
 
-    names = ["segment", "step", "doc_id", "part", "sizes", "grams", "words"]
-    asked = rows.mapInArrow(ask, f"segment int, step int, doc_id array<{kind}>, part array<int>, sizes binary, grams binary, words binary")
+    names = ["segment", "step", "run", "doc_id", "part", "docs", "sizes", "grams", "words"]
+    asked = rows.mapInArrow(ask, f"segment int, step int, run long, doc_id array<{kind}>, part array<int>, docs binary, sizes binary, grams binary, words binary")
     known = table.select(
-        "segment", F.lit(0).alias("step"), F.lit(None).cast(f"array<{kind}>").alias("doc_id"), F.lit(None).cast("array<int>").alias("part"),
-        F.col("word_counts").alias("sizes"), F.col("bits").alias("grams"), "words",
+        "segment", F.lit(0).alias("step"), F.lit(None).cast("long").alias("run"), F.lit(None).cast(f"array<{kind}>").alias("doc_id"), F.lit(None).cast("array<int>").alias("part"),
+        F.lit(None).cast("binary").alias("docs"), F.col("word_counts").alias("sizes"), F.col("bits").alias("grams"), "words",
     )
-    answered = known.union(asked).repartition("segment").sortWithinPartitions("segment", "step").mapInArrow(answer, f"doc_id {kind}, part int, n_tokens long, n_known long, base_score double, score double")
+    looked_up = known.union(asked).repartition("segment").sortWithinPartitions("segment", "step").mapInArrow(answer, f"run long, doc_id array<{kind}>, part array<int>, docs binary, sums binary")
+    answered = looked_up.repartition("run").sortWithinPartitions("run", F.col("docs").isNotNull()).mapInArrow(add_up, f"doc_id {kind}, part int, n_tokens long, n_known long, base_score double, score double")
     found = answered.groupBy("doc_id", "part").agg(*(F.sum(c).alias(c) for c in sums))
     return found.select("doc_id", "part", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -195,6 +196,12 @@ def test_scores_count_every_word_pair(docs, texts, monkeypatch, common, segment_
     assert np.mean(near) > 0.9
 
 
+def test_numbers_come_back_from_bytes():
+    for values in (np.arange(0, 2**40, 2**33 + 7, np.int64), np.array([2**64 - 1, 0, 5], np.uint64), np.zeros(0, np.uint32)):
+        back = language_model.unpacked(pa.scalar(language_model.packed(values), pa.binary()), values.dtype)
+        assert back.dtype == values.dtype and back.tolist() == values.tolist()
+
+
 def test_rows_beside_their_matches(spark, docs):
     """Texts of rows without a match stay where they are; the rows are those of the plain join, copies and nulls too."""
     found = docs.where("doc_id is null or doc_id % 5 = 0").select("doc_id", rows.text_part(F.col("text")).alias("part")).distinct().withColumn("seen", F.lit(True))
