@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plover.llm.rows import beside, read_table, text_part
+from plover.llm.rows import beside_matches, read_table, stored, text_part
 from plover.llm.substrings import estimated_repeated, marks, repeated_cells
 from plover.llm.texts import BYTE_VALUES, groups, ranges, span_hashes
 
@@ -141,8 +141,8 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_i
             yield from done(pa.Table.from_batches(held))
 
     pieces = rows.mapInArrow(cut, f"shard long, piece binary, doc_id {kind}, part int, start long")
-    pieces = pieces.withColumn("key", F.unhex(F.md5("piece"))).checkpoint()
-    different = pieces.groupBy("shard", "key", "piece").agg(F.count("*").alias("n")).checkpoint()
+    pieces = stored(pieces.withColumn("key", F.unhex(F.md5("piece"))), "pieces")
+    different = stored(pieces.groupBy("shard", "key", "piece").agg(F.count("*").alias("n")), "different")
     sizes = different.groupBy("shard").agg(F.sum(F.octet_length("piece")).alias("size"))
     large = sizes.where(F.col("size") > LARGE_SHARD).select("shard").checkpoint()
     small = different.join(F.broadcast(large), "shard", "left_anti")
@@ -162,7 +162,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str
     """
     spans = repeated_strings(docs, length, id_col, text_col)
     by_doc = spans.groupBy("doc_id", "part").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    joined = beside(docs, by_doc, id_col, text_col)
+    joined = beside_matches(docs, by_doc, id_col, text_col)
     inner = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -211,6 +211,18 @@ def test_rows_beside_their_matches(spark, docs):
     assert "Union" in joins[1]._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pieces_of_repeated_strings_are_stored_compressed(spark):
+    words = random.Random(5).choices(["alpha", "beta", "gamma", "delta"], k=30_000)
+    text = " ".join(words)
+    folder = rows.shared_folder(spark).removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names)
+    before = size()
+    found = suffixes.without_repeated_strings(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"))
+    assert [r.n_removed for r in found.select("n_removed").collect()] == [len(text)] * 2
+    # Pieces overlap, so uncompressed they take several times the bytes of both texts.
+    assert size() - before < 4 * len(text)
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
