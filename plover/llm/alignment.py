@@ -17,7 +17,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import chain, groupby
+from itertools import chain, compress, groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from plover.llm.texts import mix, ranges
 
 #: A text is cut before white space that stands alone between other characters.
 CUTS = re.compile(r"(?<=\S)(?=[ \n]\S)")
-#: Words after which a worker forgets those that it knows.
+#: Words after which a worker forgets those that it has rarely met.
 MOST_WORDS = 700_000
 #: Bytes of text taken together, and pairs that a task counts before it puts them out.
 GROUP_BYTES, HELD_PAIRS = 1 << 20, 1 << 22
@@ -83,8 +83,9 @@ class Tokenizers:
 
     def same_bytes(self, text: str, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether the tokens of both join up to the text."""
+        whole = text.encode()
         joined = (b"".join(map(table.__getitem__, ids.tolist())) for table, ids in ((self.first_bytes, first), (self.second_bytes, second)))
-        return all(text.encode() == own for own in joined)
+        return all(whole == own for own in joined)
 
 
 class Aligned:
@@ -160,8 +161,8 @@ def id_names() -> list[str]:
 
 def _is_word(key: str) -> bool:
     """Whether a part of a text, cut at every space and newline, is one that neither tokenizer joins to its neighbours."""
-    word = key[1:] if key.startswith("\n") else key
-    return word != "" and not word[0].isspace() and not word[-1].isspace()
+    word = key.removeprefix("\n")
+    return word != "" and word == word.strip()
 
 
 def _key(part: str) -> str:
@@ -177,7 +178,9 @@ class Words:
 
     def __init__(self, tokenizers: Tokenizers, describe: Callable[[Aligned], dict[str, np.ndarray | list]], most: int):
         self.tokenizers, self.describe, self.most = tokenizers, describe, most
-        self.forget()
+        self.known: dict[str, int] = {}
+        self.columns: dict[str, np.ndarray | list] = {}
+        self.used: dict[str, int] = {}
 
     @classmethod
     def shared(cls, job: str, make: Callable[[], Words]) -> Words:
@@ -186,9 +189,15 @@ class Words:
         return cls._last[1]
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.columns: dict[str, np.ndarray | list] = {}
-        self.used: dict[str, int] = {}
+        """Keep only words met in more than one run of texts since the last time, and at most half of all."""
+        keep = self["seen"] > max(1, np.median(self["seen"]))
+        self.known = {word: k for k, word in enumerate(compress(self.known, keep.tolist()))}
+        of_pairs = np.repeat(keep, self["linked"]) if "pairs" in self.columns else keep
+        for name in self.columns:
+            column = self[name]
+            self.columns[name] = list(compress(column, keep.tolist())) if isinstance(column, list) else column[of_pairs if name == "pairs" else keep]
+            self.used[name] = len(self.columns[name])
+        self.columns["seen"][:] = 0
 
     def __getitem__(self, name: str) -> np.ndarray | list:
         column = self.columns[name]
@@ -197,7 +206,8 @@ class Words:
     def _learn(self, keys: list[str], together: bool) -> None:
         # A word stands after its space or newline; other parts have a space before their own white space as a mark.
         words = [k[1:] if k[0] == " " else k if k[0] == "\n" else f" {k}" for k in keys]
-        for name, new in self.describe(Aligned(self.tokenizers, words, together)).items():
+        described = self.describe(Aligned(self.tokenizers, words, together)) | {"seen": np.zeros(len(keys), np.int32)}
+        for name, new in described.items():
             if isinstance(new, list):
                 self.columns.setdefault(name, []).extend(new)
                 continue
@@ -213,23 +223,35 @@ class Words:
         """The words of all texts by number, and where each text's begin and end."""
         if len(self.known) > self.most:
             self.forget()
-        known, parts, new = self.known, [], set()
-        for text in texts:
-            keys = text.replace("\n", " \n").split(" ") if text else []
-            unknown = {k for k in keys if k not in known}
-            if not all(map(_is_word, unknown)):
-                keys = [_key(part) for part in CUTS.split(f" {text}")]
-                unknown = {k for k in keys if k not in known}
-            parts.append(keys)
-            new |= unknown
+        known = self.known
+        parts = pc.split_pattern(pa.array([t.replace("\n", " \n") for t in texts], pa.string()), " ")
+        # Each different part is looked up once, however often it stands in the texts.
+        coded = parts.values.dictionary_encode()
+        keys, code, bounds = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), parts.offsets.to_numpy()
+        unknown = [k for k in keys if k not in known]
+        others = {k for k in unknown if not _is_word(k)}
+        split_again: dict[int, list[str]] = {}
+        if others:
+            other = np.fromiter((k in others for k in keys), bool, len(keys))[code]
+            for text in np.unique(np.searchsorted(bounds, np.flatnonzero(other), "right") - 1).tolist():
+                split_again[text] = [_key(part) for part in CUTS.split(f" {texts[text]}")] if texts[text] else []
+        new = {k for k in chain(unknown, *split_again.values()) if k not in known and k not in others}
         alone = [k for k in new if k[0] == " " or "▁" in k]  # the second tokenizer writes spaces so
         together = sorted(new.difference(alone), reverse=True)  # words after a space first
         for start in range(0, len(together), 1 << 13):
             self._learn(together[start : start + (1 << 13)], together=True)
         if alone:
             self._learn(alone, together=False)
-        found = np.fromiter(map(known.__getitem__, chain.from_iterable(parts)), np.int64)
-        return found, np.cumsum([0, *map(len, parts)])
+        number = np.fromiter(map(known.get, keys, repeat(-1)), np.int64, len(keys))
+        if known:
+            self.columns["seen"][number[number >= 0]] += 1
+        found = number[code]
+        if not split_again:
+            return found, bounds.astype(np.int64)
+        each = np.split(found, bounds[1:-1])
+        for text, own in split_again.items():
+            each[text] = np.array([known[k] for k in own], np.int64)
+        return np.concatenate(each), np.cumsum([0, *map(len, each)])
 
 
 def _texts(column: pa.Array, group_bytes: int) -> Iterator[tuple[int, list[str]]]:
@@ -246,6 +268,12 @@ def _whole(words: Words, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(~words["whole"][numbers])])[bounds]) == 0
 
 
+def _different(values: np.ndarray) -> np.ndarray:
+    """The different values in order; sorting takes less time here than the hash table of np.unique."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _segment(pairs: np.ndarray) -> np.ndarray:
     return (mix(pairs.astype(np.uint64)) >> np.uint64(64 - SEGMENT_BITS)).astype(np.int64)
 
@@ -277,12 +305,12 @@ def linked_pairs(docs: DataFrame, tokenizers: Callable[[], Tokenizers], text_col
                 if not len(numbers):
                     continue
                 text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-                once = np.unique((text << 32 | numbers)[_whole(words, numbers, bounds)[text]])
+                once = _different((text << 32 | numbers)[_whole(words, numbers, bounds)[text]])
                 text, numbers = once >> 32, once & 0xFFFFFFFF
                 n = words["linked"][numbers]
                 starts = np.concatenate([[0], np.cumsum(words["linked"])])[numbers]
                 pairs = words["pairs"][ranges(starts, n)].astype(np.int64)
-                held.append(np.unique(np.repeat(text, n) << 32 | pairs) & 0xFFFFFFFF)
+                held.append(_different(np.repeat(text, n) << 32 | pairs) & 0xFFFFFFFF)
                 if sum(map(len, held)) > HELD_PAIRS:
                     yield put_out(held)
         if sum(map(len, held)):

@@ -107,6 +107,24 @@ def test_links_of_large_groups_are_counted(rows, monkeypatch):
     assert links() == listed
 
 
+def test_words_met_often_are_not_encoded_again():
+    tokenizers = alignment.Tokenizers(open(FILES[0], encoding="utf-8").read(), open(FILES[1], "rb").read())
+    encoded = []
+
+    def describe(a: alignment.Aligned) -> dict:
+        encoded.append(len(a.whole))
+        return {"whole": a.whole, "linked": a.linked, "pairs": a.pairs, "groups": a.as_text(alignment.id_names())}
+
+    words = alignment.Words(tokenizers, describe, most=50)
+    for k in range(20):
+        numbers, _ = words.numbers([f"often met words {' '.join(f'x{k}y{n}' for n in range(20))}"])
+        alone = alignment.Words(tokenizers, describe, most=50)
+        own, _ = alone.numbers(["often met words"])
+        encoded.pop()
+        assert [words["groups"][n] for n in numbers[:3]] == [alone["groups"][n] for n in own]
+    assert sum(encoded) == 3 + 20 * 20
+
+
 def test_no_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert [tuple(r)[1:] for r in alignment.alignments(docs, *FILES).collect()] == [(0, 0, 0, 0, 0, 0, "")] * 2
