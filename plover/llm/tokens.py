@@ -7,12 +7,18 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from plover.llm.texts import ranges
 
 #: New words after which a worker forgets those that it hasn't met since the last time.
 MOST_WORDS = 500_000
+#: Texts are encoded together up to so many characters.
+GROUP_CHARS = 1 << 20
 #: Stands between words that are encoded together.
 MARK = "\x01"
 #: A word of letters that normalizing leaves as they are, but for their case, and the punctuation after it.
@@ -63,7 +69,8 @@ class Encoder:
         config = json.loads(vocabulary)
         steps = config["pre_tokenizer"] or {}
         config["normalizer"] = None
-        config["pre_tokenizer"] = steps | {"pretokenizers": [s for s in steps.get("pretokenizers", []) if s["type"] != "Split"]}
+        others = [s for s in steps.get("pretokenizers", []) if s["type"] != "Split"]
+        config["pre_tokenizer"] = steps | {"pretokenizers": [{"type": "WhitespaceSplit"}, *others]}
         if steps.get("type") != "Sequence":
             return None
         direct = Tokenizer.from_str(json.dumps(config))
@@ -78,55 +85,73 @@ class Encoder:
         found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _apart(self, words: list[str], tokenizer=None) -> list[bytes]:
+        """The ids of each word. They are encoded as one text with marks between them, which takes less time than one by one."""
+        if not words or len(self.mark) != 4:
+            return self._ids(words, tokenizer)
+        ids = np.frombuffer(self._ids([f" {MARK} ".join([*words, ""])], tokenizer)[0], np.uint32)
+        ends = np.flatnonzero(ids == np.frombuffer(self.mark, np.uint32)[0])
+        whole, starts = ids.tobytes(), np.concatenate([[0], ends[:-1] + 1]) * 4
+        return [whole[a:b] for a, b in zip(starts.tolist(), (ends * 4).tolist(), strict=True)]
+
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words.
 
-        Words of letters go to the tokenizer without its first steps, which take half of the time. The others are
-        encoded as one text, which takes less time than one by one.
+        Words of letters go to the tokenizer without its first steps, which take half of the time.
         """
+        if self.older:
+            met = {w: self.older[w] for w in words if w in self.older}
+            self.known.update(met)
+            words = words.difference(met)
         new, plain, forms = set(), set(), []
         for word in words:
-            if (ids := self.older.get(word)) is not None:
-                self.known[word] = ids
-            elif self.direct and (parts := LETTERS.fullmatch(word)):
-                base, tail = parts[1].lower(), parts[2]
+            if self.direct and (parts := LETTERS.fullmatch(word)):
+                letters, tail = parts.groups()
+                base = letters.lower()
                 plain.add(base)
                 if base != word:
                     new.add(tail)
                     forms.append((word, base, tail))
             else:
                 new.add(word)
-        plain = [w for w in plain if w not in self.known]
-        self.known.update(zip(plain, self._ids(plain, self.direct)))
-        new = [w for w in new if w not in self.known]
-        alone = new if len(self.mark) != 4 else [w for w in new if MARK in w]
-        self.known.update(zip(alone, self._ids(alone)))
-        together = [w for w in new if w not in self.known]
-        if together:
-            ids = np.frombuffer(self._ids([f" {MARK} ".join([*together, ""])])[0], np.uint32)
-            ends = np.flatnonzero(ids == np.frombuffer(self.mark, np.uint32)[0])
-            whole, starts = ids.tobytes(), np.concatenate([[0], ends[:-1] + 1])
-            self.known.update(zip(together, [whole[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())], strict=True))
-        self.known.update((word, self.known[base] + self.known[tail]) for word, base, tail in forms)
+        known = self.known
+        plain = [w for w in plain if w not in known]
+        known.update(zip(plain, self._apart(plain, self.direct), strict=True))
+        new = [w for w in new if w not in known]
+        alone = [w for w in new if MARK in w]
+        known.update(zip(alone, self._ids(alone)))
+        together = [w for w in new if MARK not in w]
+        known.update(zip(together, self._apart(together), strict=True))
+        known.update([(word, known[base] + known[tail]) for word, base, tail in forms])
 
     def encode(self, texts: Iterator[str | None]) -> Iterator[bytes]:
         """The ids of each text; null counts as empty."""
-        texts = iter(texts)
-        while some := [t or "" for t in islice(texts, 64)]:
-            if not self.by_words:
-                yield from (ids + self.end for ids in self._ids(some))
-                continue
-            if len(self.known) > MOST_WORDS:
-                self.known, self.older = {"": b""}, self.known
-            words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in some]
-            each = list(chain.from_iterable(words))
-            ids = list(map(self.known.get, each))
-            new = [k for k, found in enumerate(ids) if found is None]
-            self._learn({each[k] for k in new})
-            for k in new:
-                ids[k] = self.known[each[k]]
-            parts = iter(ids)
-            yield from (b"".join(islice(parts, len(w))) + self.end for w in words)
+        some, size = [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size >= GROUP_CHARS:
+                yield from self._encoded(some)
+                some, size = [], 0
+        yield from self._encoded(some)
+
+    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
+        if not self.by_words:
+            yield from (ids + self.end for ids in self._ids(texts))
+            return
+        if len(self.known) > MOST_WORDS:
+            self.known, self.older = {"": b""}, self.known
+        words = pc.split_pattern(pa.array([t.replace("\n", " ").replace("\t", " ") for t in texts], pa.string()), " ")
+        # Each different word is looked up once, and its ids are then copied to wherever it stands.
+        numbered = words.values.dictionary_encode()
+        different, number = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), numbered.indices.to_numpy()
+        self._learn(set(filterfalse(self.known.__contains__, different)))
+        found = list(map(self.known.__getitem__, different))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        own = sizes[number]
+        ids = np.frombuffer(b"".join(found), np.uint32)[ranges((np.cumsum(sizes) - sizes)[number], own)].tobytes()
+        ends = (4 * np.concatenate([[0], np.cumsum(own)])[words.offsets.to_numpy()]).tolist()
+        yield from (ids[a:b] + self.end for a, b in zip(ends, ends[1:]))
 
 
 def bits_needed(vocabulary: str) -> int:

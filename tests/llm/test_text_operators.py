@@ -345,6 +345,18 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text():
     assert list(encoder.encode(iter(odd))) == want
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    from plover.llm.tokens import Encoder, read_vocabulary
+
+    encoder, sent = Encoder(read_vocabulary(VOCABULARY), 1), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts, *other: sent.extend(texts) or ids(texts, *other))
+    texts = [f"Some words, and number{k} or w{'o' * k}rd." for k in range(100)]
+    first = list(encoder.encode(iter(texts)))
+    assert len(sent) <= 2
+    assert list(encoder.encode(iter(texts))) == first and len(sent) <= 2
+
+
 def test_repeats_in_periodic_and_overlapping_texts(spark):
     period = " ".join(["a b c"] * 60)
     shared = " ".join(f"s{k}" for k in range(40))
