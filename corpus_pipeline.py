@@ -17,6 +17,8 @@ from plover.llm.rows import read_table, shared_folder
 
 #: Rows that a Python worker takes at a time. Texts can be long, and Spark and the worker each hold a whole batch.
 BATCH_ROWS = 1_000
+#: Words that an encoder remembers. Python workers outlive a stage, and what they keep adds to the memory of the next one.
+MOST_WORDS = 50_000
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -52,7 +54,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each document's tokens among the packed sequences; TOKENIZER_DIR has the vocabulary."""
     small_batches(spark)
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), most_words=MOST_WORDS)
 
 
 STAGES = [

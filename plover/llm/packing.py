@@ -92,17 +92,18 @@ def numbered(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Re
         yield pa.record_batch([*batch.columns, pa.array(np.full(len(place), task)), pa.array(place)], [*batch.schema.names, "task", "place"])
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, id_col: str, text_col: str, most_words: int | None = None) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, task, place): each text's ids, cut only where they exceed the capacity.
 
     Texts are encoded and pieces numbered in one pass, so that each core has one worker with an encoder in memory.
+    most_words is explained at pack().
     """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder.shared(sent.value, end_id)
+        encoder = Encoder.shared(sent.value, end_id) if most_words is None else Encoder(sent.value, end_id, most_words)
         for batch in batches:
             found = []
             for k, ids in enumerate(encoder.encode(t.as_py() for t in batch.column("text"))):
@@ -124,13 +125,18 @@ def ranked(pieces: DataFrame) -> DataFrame:
     return pieces.join(offsets, ["length", "task"]).select(*pieces.columns[:-2], (F.col("before") + F.col("place")).alias("rank"))
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text", most_words: int | None = None
+) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) of each piece of each row.
 
     Every row counts, those that are equal or have no id too. Null and empty texts are the end id alone.
+
+    Python workers keep the encoder and the words it has learnt for later tasks. With most_words, each task has an
+    encoder of its own that remembers about so many words, and nothing is kept. That takes more time and less memory.
     """
     spark = docs.sparkSession
-    pieces = ranked(token_pieces(docs, read_vocabulary(tokenizer_path), capacity, end_id, id_col, text_col)).checkpoint()
+    pieces = ranked(token_pieces(docs, read_vocabulary(tokenizer_path), capacity, end_id, id_col, text_col, most_words)).checkpoint()
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # a row for each length up to capacity
     sent = spark.sparkContext.broadcast(plan(counts, capacity))
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from plover.llm.texts import ranges
 
-#: New words after which a worker forgets those that it hasn't met since the last time.
+#: New words that an encoder remembers before it forgets older ones.
 MOST_WORDS = 500_000
 #: Texts are encoded together up to so many characters.
 GROUP_CHARS = 1 << 20
@@ -35,17 +35,18 @@ class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each text followed by end_id.
 
     A tokenizer that drops white space gives the same ids for a text as for its words one by one. Its words are
-    then encoded once each, and remembered.
+    then encoded once each, and remembered. After most_words new ones it forgets those not met since the last time.
     """
 
     _last: tuple[int, "Encoder"] | None = None
 
-    def __init__(self, vocabulary: str, end_id: int):
+    def __init__(self, vocabulary: str, end_id: int, most_words: int = MOST_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has a core of its own
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.end = array("I", [end_id]).tobytes()
+        self.most_words = most_words
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
         self.mark = self._ids([MARK])[0]
@@ -139,7 +140,7 @@ class Encoder:
         if not self.by_words:
             yield from (ids + self.end for ids in self._ids(texts))
             return
-        if len(self.known) > MOST_WORDS:
+        if len(self.known) > self.most_words:
             self.known, self.older = {"": b""}, self.known
         words = pc.split_pattern(pa.array([t.replace("\n", " ").replace("\t", " ") for t in texts], pa.string()), " ")
         # Each different word is looked up once, and its ids are then copied to wherever it stands.

@@ -375,3 +375,26 @@ def test_repeats_in_periodic_and_overlapping_texts(spark):
     for doc, text in rows:
         gone = {k + j for k in starts.get((doc, text), ()) for j in range(7)}
         assert got[doc, text] == " ".join(w for k, w in enumerate((text or "").split()) if k not in gone)
+
+
+def test_packing_stage_leaves_no_encoder_in_workers(spark, docs, scratch):
+    def kept(batches):
+        """Ask a worker for the vocabulary that it keeps an encoder of."""
+        from plover.llm.tokens import Encoder
+
+        for _ in batches:
+            yield pa.record_batch([pa.array([Encoder._last and id(Encoder._last[1])], pa.int64())], ["kept"])
+
+    held = lambda: {r.kept for r in spark.range(0, 64, 1, 16).mapInArrow(kept, "kept long").collect()} - {None}
+    before = held()
+    assert corpus_pipeline.pack_sequences(spark, docs.repartition(16), scratch).count() >= docs.count()
+    assert held() <= before
+
+
+def test_encoder_remembers_few_words_if_asked_to():
+    from plover.llm.tokens import Encoder, read_vocabulary
+
+    texts = [" ".join(f"word{k * 50 + i}" for i in range(50)) for k in range(40)]
+    few, many = (Encoder(read_vocabulary(VOCABULARY), 1, n) for n in (100, 10_000))
+    assert [x for t in texts for x in few.encode([t])] == list(many.encode(texts))
+    assert len(few.known) + len(few.older) < 400 < len(many.known)
